@@ -324,7 +324,8 @@ def country_partition_counts(spark, data_dir):
 
 
 def merge_snapshot_revisions(spark, data_dir):
-    return merge_revisions(lines_table(spark, data_dir))
+    from waterbalance.operators.merge import MERGED_COLUMNS
+    return merge_revisions(lines_table(spark, data_dir)).select(*MERGED_COLUMNS)
 
 
 def rerun_safe_ingest_rows(spark, data_dir):

@@ -23,6 +23,18 @@ def _date(col: str) -> str:
             f"THEN TRY_CAST(trim({col}) AS DATE) END")
 
 
+def _rounded_text(col: str) -> str:
+    """Round half away from zero on the shortest decimal text, then print it
+    with at least one fractional digit."""
+    return (f"regexp_replace(CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 10)), 2) "
+            f"AS VARCHAR), '(\\.[0-9]*?[0-9])0+$', '\\1')")
+
+
+def _label(slope: str, intercept: str) -> str:
+    return (f"CASE WHEN {slope} IS NOT NULL THEN 'y=' || {_rounded_text(slope)} || 'x+' || "
+            f"{_rounded_text(intercept)} END")
+
+
 def _key(col: str) -> str:
     return (f"strftime({col}, '%b') || ' ' || "
             f"CASE WHEN day({col}) <= 15 THEN '1' ELSE '16' END")
@@ -198,15 +210,19 @@ FROM report r LEFT JOIN fit f USING (country_code, month)"""
 
 DASHBOARD_TREND_SLICE = f"""{_TREND}
 SELECT r.year, r.name, r.rolling_average_irrigation_requirement,
-       f.slope * r.year + f.intercept AS fitted
+       f.slope * r.year + f.intercept AS fitted, {_label('f.slope', 'f.intercept')} AS label
 FROM report r LEFT JOIN fit f USING (country_code, month)
 WHERE r.country_code = 'FR' AND r.month = 3"""
 
-COUNTRY_MONTH_TREND_NUMBERS = f"""{_TREND}
+COUNTRY_MONTH_TREND = f"""{_TREND}
 SELECT f.country_code, f.month, f.n, f.slope, f.intercept,
-       CASE WHEN f.slope IS NOT NULL THEN r.rss END AS rss
+       CASE WHEN f.slope IS NOT NULL THEN r.rss END AS rss,
+       {_label('f.slope', 'f.intercept')} AS label
 FROM fit f LEFT JOIN resid r USING (country_code, month)"""
 
+TREND_LABEL = f"""{_TREND}
+SELECT country_code, month, {_label('slope', 'intercept')} AS label FROM fit"""
+
 SQL_OVER_VIEWS = f"""WITH {_OBS},
 {_DEMAND},
 {_requirement()}
@@ -302,8 +318,8 @@ obs AS (
 
 STATION_DAY_CONFLICTS = f"""{_DISTINCT_OBS}
 SELECT station, obs_date, count(*) AS lines, count(DISTINCT source_file) AS files,
-       list_sort(list_distinct(list(precipitation) FILTER (WHERE precipitation IS NOT NULL)))
-         AS prcp_values,
+       coalesce(list_sort(list_distinct(list(precipitation) FILTER (WHERE precipitation IS NOT NULL))),
+                [])::DOUBLE[] AS prcp_values,
        count(DISTINCT precipitation) > 1
          OR (count(DISTINCT precipitation) >= 1 AND bool_or(precipitation IS NULL)) AS conflict
 FROM obs WHERE station IS NOT NULL AND obs_date IS NOT NULL
@@ -341,7 +357,7 @@ QUARANTINE_BAD_ROWS = f"""WITH marked AS (
     CASE WHEN date IS NULL THEN 'no_date' END,
     CASE WHEN date IS NOT NULL AND ({_date('date')}) IS NULL THEN 'bad_date' END,
     CASE WHEN prcp IS NOT NULL AND ({_num('prcp')}) IS NULL THEN 'bad_prcp' END,
-    CASE WHEN string_split(name, ', ')[2] IS NULL THEN 'no_country' END], x -> x IS NOT NULL)
+    CASE WHEN string_split(name, ', ')[2] IS NULL THEN 'no_country' END], lambda x: x IS NOT NULL)
     AS reasons
   FROM daily_summaries)
 SELECT * FROM marked WHERE len(reasons) > 0"""
@@ -369,13 +385,13 @@ FROM archive_files a LEFT JOIN per_file p ON a.path = p.source_file"""
 FILE_HEADER_AUDIT = """WITH names AS (
   SELECT path, header_line,
          coalesce(list_transform(string_split(header_line, ','),
-                                 x -> regexp_replace(x, '^"|"$', '', 'g')), []) AS cols
+                                 lambda x: regexp_replace(x, '^"|"$', '', 'g')), []) AS cols
   FROM archive_files)
 SELECT path, CAST(len(cols) AS INTEGER) AS columns,
        CAST(nullif(list_position(cols, 'PRCP'), 0) AS INTEGER) AS prcp_position,
        list_filter(['STATION', 'DATE', 'LATITUDE', 'LONGITUDE', 'ELEVATION', 'NAME', 'PRCP'],
-                   x -> NOT list_contains(cols, x)) AS missing,
-       list_filter(cols, x -> NOT list_contains(['STATION', 'DATE', 'LATITUDE', 'LONGITUDE',
+                   lambda x: NOT list_contains(cols, x)) AS missing,
+       list_filter(cols, lambda x: NOT list_contains(['STATION', 'DATE', 'LATITUDE', 'LONGITUDE',
                    'ELEVATION', 'NAME', 'PRCP', 'PRCP_ATTRIBUTES', 'AWND', 'SNOW', 'SNWD',
                    'TAVG', 'TMAX', 'TMAX_ATTRIBUTES', 'TMIN', 'TMIN_ATTRIBUTES'], x)) AS extra,
        header_line IS NULL AS empty
