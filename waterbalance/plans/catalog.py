@@ -16,12 +16,13 @@ from waterbalance.config import DEFAULT_COUNTRIES
 from waterbalance.functions import (
     calendar_month, calendar_year, country_from_name, epoch_seconds,
     half_month_key, half_month_start, month_abbr, parse_decimal,
-    parse_iso_date, period_start_label, to_inches, absolute_gap,
+    parse_iso_date, snapshot_date, to_inches, absolute_gap,
 )
 from waterbalance.operators import demand as demand_ops
 from waterbalance.operators import ingest, quality, report, requirement, rolling, trend
 from waterbalance.operators.merge import merge_snapshot_revisions as merge_revisions
-from waterbalance.session import materialize
+from waterbalance.plans import jobs
+from waterbalance.session import materialize, new_work_dir
 from waterbalance.sources import read_table
 
 REPORT_VALUE = report.REPORT_VALUE
@@ -330,3 +331,107 @@ def merge_snapshot_revisions(spark, data_dir):
 
 def rerun_safe_ingest_rows(spark, data_dir):
     return ingest.line_observations(lines_table(spark, data_dir))
+
+
+# Jobs that write tables ----------------------------------------------------------
+# Each writes under a fresh folder in the session's shared folder and returns
+# what it wrote, read back.
+
+def sink_observations(spark, data_dir):
+    path = new_work_dir(spark, "observations")
+    jobs.write_observations(observations(spark, data_dir), path)
+    return jobs.read_observations(spark, path)
+
+
+def scan_partitioned_parquet(spark, data_dir):
+    """Observations written by country, read back for the seven countries only
+    (partition folders of other countries are never opened)."""
+    path = new_work_dir(spark, "observations")
+    jobs.write_observations(observations(spark, data_dir), path)
+    return jobs.read_observations(spark, path, DEFAULT_COUNTRIES)
+
+
+def sink_demand(spark, data_dir):
+    path = new_work_dir(spark, "demand")
+    jobs.write_demand(demand(spark, data_dir), path)
+    return jobs.read_demand(spark, path)
+
+
+def sink_requirement(spark, data_dir):
+    path = new_work_dir(spark, "requirement")
+    jobs.write_requirement(requirement_rows(spark, data_dir), path)
+    return jobs.read_requirement(spark, path)
+
+
+def append_union(spark, data_dir):
+    return jobs.append_downloads(spark, lines_table(spark, data_dir),
+                                 new_work_dir(spark, "observations"))
+
+
+def ingest_prefix_batches(spark, data_dir):
+    return jobs.ingest_prefix_batches(
+        spark, read_table(spark, data_dir, "archive_files"), lines_table(spark, data_dir),
+        new_work_dir(spark, "observations"))
+
+
+def resume_ingest_after_stop(spark, data_dir):
+    root = new_work_dir(spark, "resume")
+    return jobs.resume_ingest(
+        spark, read_table(spark, data_dir, "archive_files"),
+        read_table(spark, data_dir, "ingest_runs"), lines_table(spark, data_dir),
+        f"{root}/observations", f"{root}/log")
+
+
+def rerun_safe_ingest(spark, data_dir):
+    return jobs.ingest_new_lines(spark, lines_table(spark, data_dir),
+                                 new_work_dir(spark, "line_observations"))
+
+
+def raw_to_monthly_report(spark, data_dir):
+    return jobs.raw_to_monthly_report(spark, lines_table(spark, data_dir),
+                                      water_use_table(spark, data_dir),
+                                      new_work_dir(spark, "batch"))
+
+
+def _exported(spark, data_dir) -> str:
+    root = new_work_dir(spark, "reports_csv")
+    jobs.export_reports(report_rows(spark, data_dir), root)
+    return root
+
+
+def export_reports(spark, data_dir):
+    return jobs.read_exported_reports(spark, _exported(spark, data_dir))
+
+
+def sink_csv_per_key(spark, data_dir):
+    root = new_work_dir(spark, "csv_per_key")
+    jobs.export_reports(report_rows(spark, data_dir), root, countries=None)
+    return jobs.read_exported_reports(spark, root)
+
+
+def scan_report_csv(spark, data_dir):
+    return jobs.read_exported_reports(spark, _exported(spark, data_dir), countries=("FR",))
+
+
+def trend_from_exported_reports(spark, data_dir):
+    points = materialize(jobs.read_exported_reports(spark, _exported(spark, data_dir)))
+    return trend.trend_with_residuals(points)
+
+
+def incremental_monthly_report(spark, data_dir):
+    """Report from the first download, then updated in place with the next
+    downloads' requirement rows, recomputing only the months they touch."""
+    root = new_work_dir(spark, "report_store")
+    lines = lines_table(spark, data_dir)
+    snapshot = snapshot_date("source_file")
+    downloads = sorted(r[0] for r in lines.select(snapshot.alias("s")).distinct().collect()
+                       if r[0] is not None)
+    dem = demand(spark, data_dir)
+
+    def requirement_of(batch):
+        return requirement.irrigation_requirement(ingest.parse_observations(batch), dem)
+
+    first = lines.where(snapshot == F.lit(downloads[0])) if downloads else lines
+    later = lines.where(~snapshot.eqNullSafe(F.lit(downloads[0]))) if downloads else lines.limit(0)
+    jobs.build_report_store(spark, requirement_of(first), root)
+    return jobs.update_report_store(spark, requirement_of(later), root)

@@ -419,3 +419,35 @@ merged AS (SELECT * FROM ranked WHERE rk = 1),
 {_requirement(source='merged')},
 {_rolled()}
 {_REPORT_SELECT}"""
+
+# Tables written and read back equal the rows they were written from.
+SINK_OBSERVATIONS = INGEST_OBSERVATIONS
+APPEND_UNION = INGEST_OBSERVATIONS
+SCAN_PARTITIONED_PARQUET = FILTER_COUNTRIES
+SINK_DEMAND = PREPARE_DEMAND
+SINK_REQUIREMENT = IRRIGATION_REQUIREMENT
+RAW_TO_MONTHLY_REPORT = MONTHLY_REPORT
+EXPORT_REPORTS = MONTHLY_REPORT
+SINK_CSV_PER_KEY = MONTHLY_REPORT
+INCREMENTAL_MONTHLY_REPORT = MONTHLY_REPORT
+SCAN_REPORT_CSV = FILTER_COUNTRY
+TREND_FROM_EXPORTED_REPORTS = COUNTRY_MONTH_TREND
+
+INGEST_PREFIX_BATCHES = """WITH letters AS (SELECT chr(CAST(64 + i AS INTEGER)) AS l FROM range(1, 27) t(i)),
+listing AS (SELECT path, left(regexp_extract(path, '[^/]*$'), 1) AS l FROM archive_files),
+files AS (SELECT l, count(*) AS n FROM listing GROUP BY l),
+line_counts AS (
+  SELECT li.l, count(*) AS n FROM daily_summaries d JOIN listing li ON d.source_file = li.path
+  GROUP BY li.l)
+SELECT letters.l || '*' AS batch, coalesce(files.n, 0) AS files, coalesce(line_counts.n, 0) AS rows,
+       coalesce(files.n, 0) = 0 AS empty, CAST(NULL AS VARCHAR) AS error
+FROM letters LEFT JOIN files USING (l) LEFT JOIN line_counts USING (l)"""
+
+RESUME_INGEST_AFTER_STOP = """WITH loaded AS (
+  SELECT DISTINCT path FROM ingest_runs WHERE status = 'loaded' AND path IS NOT NULL),
+failed AS (SELECT DISTINCT path FROM ingest_runs WHERE status = 'failed' AND path IS NOT NULL),
+line_counts AS (SELECT source_file, count(*) AS n FROM daily_summaries GROUP BY source_file)
+SELECT a.path, left(regexp_extract(a.path, '[^/]*$'), 1) || '*' AS batch,
+       coalesce(c.n, 0) AS rows, a.path IN (SELECT path FROM failed) AS previously_failed
+FROM archive_files a LEFT JOIN line_counts c ON c.source_file = a.path
+WHERE a.path NOT IN (SELECT path FROM loaded)"""
