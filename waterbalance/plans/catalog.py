@@ -92,7 +92,7 @@ def parse_dates(spark, data_dir):
     return distinct.select("text", parse_iso_date("text").alias("obs_date"))
 
 
-def country_from_name_query(spark, data_dir):
+def name_countries(spark, data_dir):
     names = (lines_table(spark, data_dir).select("name")
              .where(F.col("name").isNotNull()).distinct())
     return names.select("name", country_from_name("name").alias("country_code"))
@@ -115,7 +115,7 @@ def month_name_and_day(spark, data_dir):
         F.dayofmonth("obs_date").alias("day"))
 
 
-def half_month_start_query(spark, data_dir):
+def half_month_starts(spark, data_dir):
     return _distinct_dates(spark, data_dir).select(
         "obs_date", half_month_start("obs_date").alias("start_day"))
 
@@ -145,7 +145,7 @@ def prepare_demand(spark, data_dir):
     return demand(spark, data_dir)
 
 
-def period_start_label_query(spark, data_dir):
+def period_start_labels(spark, data_dir):
     return demand_ops.period_start_labels(water_use_table(spark, data_dir))
 
 
@@ -159,7 +159,7 @@ def join_seasonal_demand(spark, data_dir):
     return requirement.join_seasonal_demand(observations(spark, data_dir), demand(spark, data_dir))
 
 
-def absolute_gap_query(spark, data_dir):
+def requirement_gaps(spark, data_dir):
     joined = join_seasonal_demand(spark, data_dir)
     pairs = (joined.select("water_use_inches", "precipitation")
              .where(F.col("water_use_inches").isNotNull() & F.col("precipitation").isNotNull())
@@ -275,7 +275,7 @@ def trend_residuals(spark, data_dir):
     return country_month_trend(spark, data_dir).select("country_code", "month", "n", "rss")
 
 
-def trend_label_query(spark, data_dir):
+def trend_labels(spark, data_dir):
     return country_month_trend(spark, data_dir).select("country_code", "month", "label")
 
 
@@ -329,7 +329,7 @@ def merge_snapshot_revisions(spark, data_dir):
     return merge_revisions(lines_table(spark, data_dir)).select(*MERGED_COLUMNS)
 
 
-def rerun_safe_ingest_rows(spark, data_dir):
+def distinct_line_observations(spark, data_dir):
     return ingest.line_observations(lines_table(spark, data_dir))
 
 
