@@ -40,10 +40,11 @@ def test_columns_follow_each_header(spark, tmp_path):
     ]
 
 
-def test_truncated_header_is_refused(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text(",".join(f'"C{i}"' for i in range(8)) + "\n")
+def test_too_wide_header_is_refused(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f'"C{i}"' for i in range(9)) + "\n")
     with pytest.raises(ValueError):
         read_station_csv(spark, str(tmp_path), max_columns=8).collect()
+    assert read_station_csv(spark, str(tmp_path), max_columns=9).count() == 0
 
 
 def test_stream_restart_adds_no_duplicates(spark, tmp_path):

@@ -13,7 +13,11 @@ def country_from_name(name) -> Column:
     ``B``; a name without ``', '`` (or a null name) gives null.  Codes are
     opaque text: case and blanks are kept.
     """
-    return F.get(F.split(as_column(name), ", "), 1)
+    column = as_column(name)
+    # Literal cuts rather than a per-row regex split: the first two pieces,
+    # then the last of those.
+    return F.when(F.instr(column, ", ") > 0,
+                  F.substring_index(F.substring_index(column, ", ", 2), ", ", -1))
 
 
 def period_start_label(label) -> Column:

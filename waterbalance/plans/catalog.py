@@ -22,7 +22,7 @@ from waterbalance.operators import demand as demand_ops
 from waterbalance.operators import ingest, quality, report, requirement, rolling, trend
 from waterbalance.operators.merge import merge_snapshot_revisions as merge_revisions
 from waterbalance.plans import jobs
-from waterbalance.session import materialize, new_work_dir
+from waterbalance.session import materialize, new_work_dir, stage
 from waterbalance.sources import read_table
 
 REPORT_VALUE = report.REPORT_VALUE
@@ -52,9 +52,20 @@ def requirement_rows(spark: SparkSession, data_dir: str,
         observations(spark, data_dir), demand(spark, data_dir), countries)
 
 
+def staged_requirement(spark: SparkSession, data_dir: str,
+                       countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Daily requirement written once to the shared folder and read back.
+
+    The month-to-date mean reads the requirement twice (per-date sums, then
+    the rows); reading the compact typed table is far cheaper than parsing
+    the raw lines twice.
+    """
+    return stage(requirement_rows(spark, data_dir, countries), "requirement")
+
+
 def report_rows(spark: SparkSession, data_dir: str, countries=DEFAULT_COUNTRIES,
                 ordered: bool = False) -> DataFrame:
-    return report.monthly_report(requirement_rows(spark, data_dir, countries), ordered=ordered)
+    return report.monthly_report(staged_requirement(spark, data_dir, countries), ordered=ordered)
 
 
 def _distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +198,11 @@ def sql_over_views(spark, data_dir):
 # Rolling means and reports ----------------------------------------------------
 
 def rolling_mean(spark, data_dir):
-    return rolling.rolling_mean(requirement_rows(spark, data_dir))
+    return rolling.rolling_mean(staged_requirement(spark, data_dir))
 
 
 def monthly_mean(spark, data_dir):
-    return rolling.monthly_mean(rolling.rolling_mean(requirement_rows(spark, data_dir)))
+    return rolling.monthly_mean(rolling.rolling_mean(staged_requirement(spark, data_dir)))
 
 
 def monthly_report(spark, data_dir):
@@ -233,18 +244,18 @@ def monthly_report_all_countries(spark, data_dir):
 
 
 def monthly_report_by_station(spark, data_dir):
-    return report.monthly_report(requirement_rows(spark, data_dir),
+    return report.monthly_report(staged_requirement(spark, data_dir),
                                  group_keys=("station", "name", "country_code"), ordered=False)
 
 
 def country_month_to_date_mean(spark, data_dir):
-    return report.monthly_report(requirement_rows(spark, data_dir),
+    return report.monthly_report(staged_requirement(spark, data_dir),
                                  pool_keys=("country_code",), ordered=False)
 
 
 def monthly_deficit_report(spark, data_dir):
     deficits = requirement.deficit_requirement(observations(spark, data_dir), demand(spark, data_dir))
-    return report.monthly_report(deficits, value="deficit", ordered=False)
+    return report.monthly_report(stage(deficits, "deficit"), value="deficit", ordered=False)
 
 
 def station_trailing_mean(spark, data_dir):
@@ -254,7 +265,7 @@ def station_trailing_mean(spark, data_dir):
 def monthly_report_merged(spark, data_dir):
     merged = merge_revisions(lines_table(spark, data_dir))
     reqs = requirement.irrigation_requirement(merged, demand(spark, data_dir))
-    return report.monthly_report(reqs, ordered=False)
+    return report.monthly_report(stage(reqs, "merged_requirement"), ordered=False)
 
 
 # Trends -----------------------------------------------------------------------

@@ -84,6 +84,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared folder and
+    return the table read back: an intermediate table that later stages can
+    read (more than once) without recomputing it, and that survives the loss
+    of the executors that computed it."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
@@ -103,5 +114,5 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "shared_dir", "new_work_dir",
-    "materialize", "path_exists", "local_path",
+    "materialize", "path_exists", "local_path", "stage",
 ]

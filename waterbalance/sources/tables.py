@@ -14,3 +14,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Catalyst to those the query uses."""
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
