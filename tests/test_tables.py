@@ -138,3 +138,22 @@ def test_quarantine_split(spark):
     assert [r.line_no for r in clean.collect()] == [2]
     reasons = {r.line_no: r.reasons for r in bad.collect()}
     assert reasons == {3: ["no_station"], 4: ["bad_date", "bad_prcp"], 5: ["no_date", "no_country"]}
+
+
+def test_failed_prefix_batch_does_not_stop_later_ones(spark, tmp_path):
+    data_dir = scale_dir("sf0.001")
+    archive = catalog.read_table(spark, data_dir, "archive_files")
+    lines = catalog.lines_table(spark, data_dir)
+    # Made-up failure: every line of a C* file raises when it is read.
+    in_c = F.regexp_extract("source_file", "/([^/]*)$", 1).startswith("C")
+    failing = lines.withColumn(
+        "station", F.when(in_c, F.raise_error(F.lit("made-up read failure")))
+        .otherwise(F.col("station")))
+    path = str(tmp_path / "obs")
+    status = {r.batch: r for r in jobs.ingest_prefix_batches(spark, archive, failing, path).collect()}
+    assert status["C*"].files > 0 and "made-up read failure" in status["C*"].error
+    others = [r for b, r in status.items() if b != "C*"]
+    assert all(r.error is None for r in others)
+    written = jobs.read_observations(spark, path).count()
+    assert written == sum(r.rows for r in others)
+    assert written > 0

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterbalance.config import KNOWN_OPTIONAL_HEADER_NAMES, NEEDED_HEADER_NAMES
-from waterbalance.functions import country_from_name, is_bad_date, is_bad_decimal
-from waterbalance.operators.ingest import LINE_ID, distinct_lines, observation_columns
+from waterbalance.functions import (
+    country_from_name, is_bad_date, is_bad_decimal, parse_decimal, parse_iso_date,
+)
+from waterbalance.operators.ingest import LINE_ID
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -24,8 +26,14 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def station_day_conflicts(lines: DataFrame) -> DataFrame:
     """Station days held by two or more distinct lines, and whether their
     rainfall disagrees (two values, or a value and a missing one)."""
-    obs = (distinct_lines(lines).select(*observation_columns(keep_line_id=True))
-           .where(F.col("station").isNotNull() & F.col("obs_date").isNotNull()))
+    parsed = (lines.select("source_file", "line_no", "station",
+                           parse_iso_date("date").alias("obs_date"),
+                           parse_decimal("prcp").alias("precipitation"))
+              .where(F.col("station").isNotNull() & F.col("obs_date").isNotNull()))
+    # Copies of a line are identical: collapse them on the compact typed
+    # columns (map-side first), then group the distinct lines by day.
+    obs = parsed.groupBy("station", "obs_date", "source_file", "line_no").agg(
+        F.first("precipitation").alias("precipitation"))
     grouped = obs.groupBy("station", "obs_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("source_file").alias("files"),
