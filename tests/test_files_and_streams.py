@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from waterbalance.plans import jobs
 from waterbalance.schemas import LINE_OBSERVATIONS, REQUIREMENT
 from waterbalance.sources import read_station_csv
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
@@ -76,3 +77,26 @@ def test_stream_requirement_equals_batch(spark, tmp_path):
     expected = sorted(tuple(r) for r in requirement.irrigation_requirement(
         ingest.parse_observations(lines), demand).select(*REQUIREMENT.fieldNames()).collect())
     assert got == expected
+
+
+def test_archive_batches_read_only_their_files(spark, tmp_path):
+    archive = tmp_path / "archive"
+    (archive / "snapshot=1").mkdir(parents=True)
+    (archive / "snapshot=2").mkdir(parents=True)
+    (archive / "snapshot=1" / "FR01.csv").write_text(STANDARD)
+    (archive / "snapshot=2" / "FR02.csv").write_text(STANDARD.replace("FR01", "FR02"))
+    (archive / "snapshot=1" / "HU01.csv").write_text(MOVED)
+    (archive / "snapshot=1" / "NL01.csv").write_text(HEADER_ONLY)
+    # Made-up broken file: the header is wider than the reader allows.
+    (archive / "snapshot=2" / "ZZ01.csv").write_text(",".join(f'"C{i}"' for i in range(70)) + "\n")
+    target = str(tmp_path / "obs")
+    status = {r.batch: r for r in jobs.ingest_archive_batches(spark, str(archive), target).collect()}
+    assert len(status) == 26
+    assert (status["F*"].files, status["F*"].rows, status["F*"].error) == (2, 4, None)
+    assert (status["H*"].files, status["H*"].rows) == (1, 1)
+    assert status["N*"].rows == 0 and status["N*"].error is None
+    assert status["Z*"].error is not None and status["Z*"].rows == 0
+    assert status["A*"].empty and not status["F*"].empty
+    back = jobs.read_observations(spark, target).collect()
+    assert sorted((r.station, r.country_code) for r in back) == [
+        ("FR01", "FR"), ("FR01", "FR"), ("FR02", "FR"), ("FR02", "FR"), ("HU01", "HU")]

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from waterbalance.config import DEFAULT_COUNTRIES
-from waterbalance.functions import file_name, prefix_batch, snapshot_date
+from waterbalance.functions import prefix_batch, snapshot_date
 from waterbalance.operators import ingest, report, requirement
 from waterbalance.operators.demand import prepare_demand
 from waterbalance.schemas import (
     BATCH_STATUS, DEMAND, INGEST_RUNS, LINE_OBSERVATIONS, OBSERVATIONS, REPORT, REQUIREMENT,
 )
 from waterbalance.session import materialize, path_exists
-from waterbalance.sources import read_partitioned, read_report_csv, write_csv_per_key, write_partitioned
+from waterbalance.sources import (
+    read_partitioned, read_report_csv, read_station_csv, write_csv_per_key, write_partitioned,
+)
 
 LETTERS = tuple(string.ascii_uppercase)
 
@@ -105,6 +107,45 @@ def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFr
     return spark.createDataFrame(status, BATCH_STATUS)
 
 
+def ingest_archive_batches(spark: SparkSession, archive_root: str, target: str,
+                           letters: Sequence[str] = LETTERS,
+                           folder_glob: str = "*") -> DataFrame:
+    """Ingest raw station CSV files under ``archive_root`` in file-name prefix
+    batches, reading only each batch's files.
+
+    Files are matched as ``<archive_root>/<folder_glob>/<letter>*`` (one
+    folder per download by default), so listing and reading a batch never
+    touches another batch's files.  Columns are taken by each file's own
+    header.  A batch that fails is recorded with its error and the next one
+    still runs.  Returns one status row per letter (``files`` counts the
+    batch's non-empty files).
+    """
+    status = []
+    for letter in letters:
+        batch = f"{letter}*"
+        pattern = f"{archive_root.rstrip('/')}/{folder_glob}/{batch}"
+        files = rows = 0
+        error = None
+        try:
+            if _glob_matches(spark, pattern):
+                lines = materialize(read_station_csv(spark, pattern))
+                files = lines.select("source_file").distinct().count()
+                rows = lines.count()
+                write_observations(ingest.parse_observations(lines), target)
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}".splitlines()[0]
+        status.append((batch, int(files), int(rows), files == 0 and error is None, error))
+    return spark.createDataFrame(status, BATCH_STATUS)
+
+
+def _glob_matches(spark: SparkSession, pattern: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 # Resume from the run log --------------------------------------------------------
 
 RESUME_COLUMNS = ("path", "batch", "rows", "previously_failed")
@@ -286,8 +327,8 @@ def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "append_downloads", "build_report_store", "export_reports", "file_name",
-    "files_to_load", "ingest_new_lines", "ingest_prefix_batches", "raw_to_monthly_report",
+    "append_downloads", "build_report_store", "export_reports", "files_to_load",
+    "ingest_archive_batches", "ingest_new_lines", "ingest_prefix_batches", "raw_to_monthly_report",
     "read_demand", "read_exported_reports", "read_log", "read_observations",
     "read_report_store", "read_requirement", "resume_ingest", "update_report_store",
     "write_demand", "write_observations", "write_requirement",
