@@ -129,13 +129,16 @@ def _plan(df) -> str:
 
 def test_flagship_plan(spark):
     spark.catalog.clearCache()
-    df = catalog.report_rows(spark, scale_dir("sf0.001"))
-    plan = _plan(df)
+    report_plan = _plan(catalog.report_rows(spark, scale_dir("sf0.001")))
+    assert "BroadcastHashJoin" in report_plan
+    plan = _plan(catalog.requirement_rows(spark, scale_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for text in (plan, report_plan):
+        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     scans = [line for line in plan.splitlines() if "daily_summaries" in line]
-    assert scans and all("ReadSchema: struct<date:string,name:string,prcp:string>" in s
-                         for s in scans)
+    assert scans and all(
+        "ReadSchema: struct<station:string,date:string,name:string,prcp:string>" in s
+        for s in scans)
 
 
 def test_partition_pruning(spark, tmp_path):
