@@ -157,3 +157,27 @@ def test_failed_prefix_batch_does_not_stop_later_ones(spark, tmp_path):
     written = jobs.read_observations(spark, path).count()
     assert written == sum(r.rows for r in others)
     assert written > 0
+
+
+def test_merge_store_rerun_changes_nothing(spark, tmp_path):
+    data_dir = scale_dir("sf0.001")
+    lines = catalog.lines_table(spark, data_dir)
+    store = str(tmp_path / "merged")
+    first = sorted(tuple(r) for r in jobs.upsert_merged(spark, lines, store).collect())
+    again = sorted(tuple(r) for r in jobs.upsert_merged(spark, lines, store).collect())
+    assert first == again
+    assert sorted(os.listdir(store)) == ["v1", "v2"]
+    later = F.col("source_file").contains("snapshot=2019-11-18")
+    stepwise = str(tmp_path / "stepwise")
+    jobs.upsert_merged(spark, lines.where(~later), stepwise)
+    newest = sorted(tuple(r)[:6] for r in jobs.upsert_merged(spark, lines.where(later), stepwise).collect())
+    assert newest == [r[:6] for r in first]
+
+
+def test_quarantine_job_routes_lines(spark, tmp_path):
+    lines = golden_lines(spark)
+    obs_path, bad_path = str(tmp_path / "obs"), str(tmp_path / "bad")
+    bad = jobs.ingest_with_quarantine(spark, lines, obs_path, bad_path).collect()
+    reasons = sorted((r.line_no, tuple(r.reasons)) for r in bad)
+    assert reasons == [(14, ("bad_prcp",)), (15, ("bad_date",)), (19, ("no_country",))]
+    assert jobs.read_observations(spark, obs_path).count() == lines.count() - 3

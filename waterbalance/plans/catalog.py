@@ -76,8 +76,11 @@ def _distinct_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest and parsing -------------------------------------------------------
 
 def ingest_observations(spark, data_dir):
-    """Typed observations of every raw line, repeats kept."""
-    return observations(spark, data_dir)
+    """Typed observations of every raw line, repeats kept, appended to a
+    country-partitioned table and read back."""
+    path = new_work_dir(spark, "observations")
+    jobs.write_observations(observations(spark, data_dir), path)
+    return jobs.read_observations(spark, path)
 
 
 def project_columns(spark, data_dir):
@@ -153,7 +156,10 @@ def filter_measured(spark, data_dir):
 # Demand -------------------------------------------------------------------
 
 def prepare_demand(spark, data_dir):
-    return demand(spark, data_dir)
+    """The demand lookup appended to a table partitioned by period start."""
+    path = new_work_dir(spark, "demand")
+    jobs.write_demand(demand(spark, data_dir), path)
+    return jobs.read_demand(spark, path)
 
 
 def period_start_labels(spark, data_dir):
@@ -180,7 +186,10 @@ def requirement_gaps(spark, data_dir):
 
 
 def irrigation_requirement(spark, data_dir):
-    return requirement_rows(spark, data_dir)
+    """Daily requirement appended to a country-partitioned table and read back."""
+    path = new_work_dir(spark, "requirement")
+    jobs.write_requirement(requirement_rows(spark, data_dir), path)
+    return jobs.read_requirement(spark, path)
 
 
 def deficit_requirement(spark, data_dir):
@@ -319,7 +328,11 @@ def station_name_collisions(spark, data_dir):
 
 
 def quarantine_bad_rows(spark, data_dir):
-    return quality.quarantine(lines_table(spark, data_dir))
+    """Clean lines go on to observations; unusable ones are written with
+    their reasons; returns the quarantine."""
+    root = new_work_dir(spark, "quarantine")
+    return jobs.ingest_with_quarantine(spark, lines_table(spark, data_dir),
+                                       f"{root}/observations", f"{root}/quarantine")
 
 
 def file_header_audit(spark, data_dir):
@@ -336,8 +349,10 @@ def country_partition_counts(spark, data_dir):
 
 
 def merge_snapshot_revisions(spark, data_dir):
+    """Upsert every line into a fresh station-day store and return it."""
     from waterbalance.operators.merge import MERGED_COLUMNS
-    return merge_revisions(lines_table(spark, data_dir)).select(*MERGED_COLUMNS)
+    store = new_work_dir(spark, "merged")
+    return jobs.upsert_merged(spark, lines_table(spark, data_dir), store).select(*MERGED_COLUMNS)
 
 
 def distinct_line_observations(spark, data_dir):

@@ -17,12 +17,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from waterbalance.config import DEFAULT_COUNTRIES
 from waterbalance.functions import prefix_batch, snapshot_date
-from waterbalance.operators import ingest, report, requirement
+from waterbalance.operators import ingest, merge, quality, report, requirement
 from waterbalance.operators.demand import prepare_demand
 from waterbalance.schemas import (
     BATCH_STATUS, DEMAND, INGEST_RUNS, LINE_OBSERVATIONS, OBSERVATIONS, REPORT, REQUIREMENT,
 )
-from waterbalance.session import materialize, path_exists
+from waterbalance.session import materialize, path_exists, stage
 from waterbalance.sources import (
     read_partitioned, read_report_csv, read_station_csv, write_csv_per_key, write_partitioned,
 )
@@ -233,6 +233,66 @@ def ingest_new_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
     return read_partitioned(spark, path, LINE_OBSERVATIONS)
 
 
+# Quarantine -------------------------------------------------------------------------
+
+QUARANTINE_COLUMNS = ("source_file", "line_no", "reasons")
+
+
+def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, observations_path: str,
+                           quarantine_path: str) -> DataFrame:
+    """Clean lines go on to observations; lines with an unusable station,
+    date, rain value or country are written to a quarantine table with
+    their reasons.  Returns the quarantine read back."""
+    marked = stage(quality.problem_reasons(lines), "marked_lines")
+    problem = F.size("reasons") > 0
+    write_observations(ingest.parse_observations(marked.where(~problem)), observations_path)
+    (marked.where(problem).select(*QUARANTINE_COLUMNS)
+     .write.mode("append").parquet(quarantine_path))
+    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+
+
+# Merged observations store ------------------------------------------------------------
+
+def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
+    """Merge lines into the station-day store: one row per station and day,
+    the newest download (then the highest line) winning.
+
+    Each run writes a new version folder from the previous version's rows
+    and the incoming lines and returns it; merging the same lines again
+    gives the same rows.
+    """
+    versions = _versions(spark, store_root)
+    incoming = merge.snapshot_lines(lines)
+    if versions:
+        stored = spark.read.parquet(f"{store_root}/v{versions[-1]}").select(
+            *incoming.columns)
+        incoming = incoming.unionByName(stored)
+        carried = spark.read.parquet(f"{store_root}/v{versions[-1]}").select(
+            *merge.MERGE_KEYS, F.col("revised").alias("_was_revised"))
+    merged = merge.merge_parsed(incoming)
+    if versions:
+        merged = (merged.join(carried, list(merge.MERGE_KEYS), "left")
+                  .withColumn("revised", F.col("revised") | F.coalesce("_was_revised", F.lit(False)))
+                  .drop("_was_revised"))
+    target = f"{store_root}/v{(versions[-1] + 1) if versions else 1}"
+    write_partitioned(merged, target, "country_code", mode="errorifexists")
+    return read_partitioned(spark, target, merged.schema)
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            found.append(int(name[1:]))
+    return sorted(found)
+
+
 # Whole batch ---------------------------------------------------------------------
 
 def raw_to_monthly_report(spark: SparkSession, lines: DataFrame, water_use: DataFrame,
@@ -328,7 +388,7 @@ def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "append_downloads", "build_report_store", "export_reports", "files_to_load",
-    "ingest_archive_batches", "ingest_new_lines", "ingest_prefix_batches", "raw_to_monthly_report",
+    "ingest_archive_batches", "ingest_with_quarantine", "upsert_merged", "ingest_new_lines", "ingest_prefix_batches", "raw_to_monthly_report",
     "read_demand", "read_exported_reports", "read_log", "read_observations",
     "read_report_store", "read_requirement", "resume_ingest", "update_report_store",
     "write_demand", "write_observations", "write_requirement",
