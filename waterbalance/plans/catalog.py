@@ -461,3 +461,42 @@ def incremental_monthly_report(spark, data_dir):
     later = lines.where(~snapshot.eqNullSafe(F.lit(downloads[0]))) if downloads else lines.limit(0)
     jobs.build_report_store(spark, requirement_of(first), root)
     return jobs.update_report_store(spark, requirement_of(later), root)
+
+
+# Further views of the same data ------------------------------------------------------
+
+# Growing season of the crop: the months the water-use table covers.
+SEASON_MONTHS = tuple(range(3, 12))
+
+
+def deficit_trend(spark, data_dir):
+    """Year-over-year lines of the deficit-only monthly report, per country
+    and month: whether shortfalls, not just gaps, are growing."""
+    deficits = requirement.deficit_requirement(observations(spark, data_dir), demand(spark, data_dir))
+    points = materialize(report.monthly_report(stage(deficits, "deficit"), value="deficit",
+                                               ordered=False))
+    return trend.trend_with_residuals(points)
+
+
+def snapshot_revision_summary(spark, data_dir):
+    """Per country, year and month: station-days after merging downloads and
+    how many of them the later download revised."""
+    merged = merge_revisions(lines_table(spark, data_dir))
+    return (merged.groupBy("country_code", F.year("obs_date").alias("year"),
+                           F.month("obs_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("station_days"),
+                 F.count(F.when(F.col("revised"), 1)).alias("revised_days")))
+
+
+def station_season_coverage(spark, data_dir):
+    """Per station and year: days of the growing season (March to November)
+    with a usable rain value, and their share of the season's days."""
+    obs = observations(spark, data_dir).where(
+        F.col("station").isNotNull() & F.col("precipitation").isNotNull()
+        & F.month("obs_date").isin(list(SEASON_MONTHS)))
+    season_days = F.datediff(F.make_date(F.col("year"), F.lit(12), F.lit(1)),
+                             F.make_date(F.col("year"), F.lit(3), F.lit(1)))
+    return (obs.groupBy("station", F.year("obs_date").alias("year"))
+            .agg(F.count_distinct("obs_date").alias("days_measured"))
+            .select("station", "year", "days_measured",
+                    (F.col("days_measured") / season_days).alias("coverage")))

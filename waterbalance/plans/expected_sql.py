@@ -82,6 +82,10 @@ _REPORT_SELECT = """SELECT year, month, name, country_code,
        avg(rolling_avg) AS rolling_average_irrigation_requirement
 FROM rolled GROUP BY year, month, name, country_code"""
 
+_DEFICIT_FORMULA = ("CASE WHEN d.water_use_inches IS NOT NULL "
+                    "THEN greatest(d.water_use_inches - o.precipitation / 25.4, 0.0) END")
+
+
 MONTHLY_REPORT = f"""WITH {_OBS},
 {_DEMAND},
 {_requirement()},
@@ -141,21 +145,25 @@ FROM rolled GROUP BY year, month, station, name, country_code"""
 
 MONTHLY_DEFICIT_REPORT = f"""WITH {_OBS},
 {_DEMAND},
-{_requirement(formula="CASE WHEN d.water_use_inches IS NOT NULL THEN greatest(d.water_use_inches - o.precipitation / 25.4, 0.0) END")},
+{_requirement(formula=_DEFICIT_FORMULA)},
 {_rolled()}
 {_REPORT_SELECT}"""
 
 DEFICIT_REQUIREMENT = f"""WITH {_OBS},
 {_DEMAND},
-{_requirement(formula="CASE WHEN d.water_use_inches IS NOT NULL THEN greatest(d.water_use_inches - o.precipitation / 25.4, 0.0) END")}
+{_requirement(formula=_DEFICIT_FORMULA)}
 SELECT station, name, country_code, obs_date, irrigation_requirement AS deficit FROM req"""
 
-_REPORT_ROWS = f"""WITH {_OBS},
+def _report_rows(formula: str | None = None) -> str:
+    return f"""WITH {_OBS},
 {_DEMAND},
-{_requirement()},
+{_requirement(formula=formula)},
 {_rolled()},
 report AS ({_REPORT_SELECT})"""
 
+
+_REPORT_ROWS = _report_rows()
+
 FILTER_COUNTRY = f"""{_REPORT_ROWS}
 SELECT * FROM report WHERE country_code = 'FR'"""
 
@@ -180,7 +188,8 @@ XY_SERIES = f"""{_REPORT_ROWS}
 SELECT year AS x, rolling_average_irrigation_requirement AS y, name AS series FROM report
 WHERE country_code = 'FR' AND month = 3"""
 
-_TREND = f"""{_REPORT_ROWS},
+def _trend(rows: str) -> str:
+    return f"""{rows},
 fit AS (
   SELECT country_code, month,
          count(rolling_average_irrigation_requirement) AS n,
@@ -197,6 +206,9 @@ resid AS (
   FROM report r JOIN fit f ON r.country_code = f.country_code AND r.month = f.month
   GROUP BY f.country_code, f.month)"""
 
+
+_TREND = _trend(_REPORT_ROWS)
+
 TREND_FIT = f"""{_TREND}
 SELECT country_code, month, slope, intercept FROM fit"""
 
@@ -331,12 +343,16 @@ ranked AS (
                                ORDER BY snapshot DESC, line_no DESC) AS rk
   FROM obs WHERE station IS NOT NULL AND obs_date IS NOT NULL)"""
 
-MERGE_SNAPSHOT_REVISIONS = f"""{_RANKED}
-SELECT w.station, w.obs_date, w.snapshot, w.precipitation, w.name, w.country_code,
-       EXISTS (SELECT 1 FROM ranked o WHERE o.station = w.station AND o.obs_date = w.obs_date
-               AND o.snapshot < w.snapshot
-               AND o.precipitation IS DISTINCT FROM w.precipitation) AS revised
-FROM ranked w WHERE rk = 1"""
+_MERGED = f"""{_RANKED},
+merged AS (
+  SELECT w.station, w.obs_date, w.snapshot, w.precipitation, w.name, w.country_code,
+         EXISTS (SELECT 1 FROM ranked o WHERE o.station = w.station AND o.obs_date = w.obs_date
+                 AND o.snapshot < w.snapshot
+                 AND o.precipitation IS DISTINCT FROM w.precipitation) AS revised
+  FROM ranked w WHERE rk = 1)"""
+
+MERGE_SNAPSHOT_REVISIONS = f"""{_MERGED}
+SELECT * FROM merged"""
 
 STATION_CATALOG = f"""WITH {_OBS}
 SELECT station,
@@ -451,3 +467,23 @@ SELECT a.path, left(regexp_extract(a.path, '[^/]*$'), 1) || '*' AS batch,
        coalesce(c.n, 0) AS rows, a.path IN (SELECT path FROM failed) AS previously_failed
 FROM archive_files a LEFT JOIN line_counts c ON c.source_file = a.path
 WHERE a.path NOT IN (SELECT path FROM loaded)"""
+
+DEFICIT_TREND = _trend(_report_rows(_DEFICIT_FORMULA)) + f"""
+SELECT f.country_code, f.month, f.n, f.slope, f.intercept,
+       CASE WHEN f.slope IS NOT NULL THEN r.rss END AS rss,
+       {_label('f.slope', 'f.intercept')} AS label
+FROM fit f LEFT JOIN resid r USING (country_code, month)"""
+
+SNAPSHOT_REVISION_SUMMARY = f"""{_MERGED}
+SELECT country_code, CAST(year(obs_date) AS INTEGER) AS year,
+       CAST(month(obs_date) AS INTEGER) AS month,
+       count(*) AS station_days, count(*) FILTER (WHERE revised) AS revised_days
+FROM merged GROUP BY country_code, year(obs_date), month(obs_date)"""
+
+STATION_SEASON_COVERAGE = f"""WITH {_OBS}
+SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(DISTINCT obs_date) AS days_measured,
+       count(DISTINCT obs_date) / (make_date(year(obs_date), 12, 1) - make_date(year(obs_date), 3, 1))
+         AS coverage
+FROM obs
+WHERE station IS NOT NULL AND precipitation IS NOT NULL AND month(obs_date) BETWEEN 3 AND 11
+GROUP BY station, year(obs_date)"""
