@@ -22,7 +22,7 @@ from waterbalance.operators.demand import prepare_demand
 from waterbalance.schemas import (
     BATCH_STATUS, DEMAND, INGEST_RUNS, LINE_OBSERVATIONS, OBSERVATIONS, REPORT, REQUIREMENT,
 )
-from waterbalance.session import materialize, path_exists, stage
+from waterbalance.session import materialize, path_exists
 from waterbalance.sources import (
     read_partitioned, read_report_csv, read_station_csv, write_csv_per_key, write_partitioned,
 )
@@ -242,8 +242,12 @@ def ingest_with_quarantine(spark: SparkSession, lines: DataFrame, observations_p
                            quarantine_path: str) -> DataFrame:
     """Clean lines go on to observations; lines with an unusable station,
     date, rain value or country are written to a quarantine table with
-    their reasons.  Returns the quarantine read back."""
-    marked = stage(quality.problem_reasons(lines), "marked_lines")
+    their reasons.  Returns the quarantine read back.
+
+    The reasons are cheap expressions, so each side reads the lines itself
+    (only the columns it needs) rather than sharing a written copy of them.
+    """
+    marked = quality.problem_reasons(lines)
     problem = F.size("reasons") > 0
     write_observations(ingest.parse_observations(marked.where(~problem)), observations_path)
     (marked.where(problem).select(*QUARANTINE_COLUMNS)

@@ -56,11 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     local, a private temporary folder is created and registered; on a cluster
     the setting is required.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext rely on the setting alone.
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
