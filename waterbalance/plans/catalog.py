@@ -31,23 +31,28 @@ REPORT_VALUE = report.REPORT_VALUE
 # Inputs -----------------------------------------------------------------
 
 def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw station lines table."""
     return read_table(spark, data_dir, "daily_summaries")
 
 
 def water_use_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crop water-use table as text."""
     return read_table(spark, data_dir, "crop_water_use")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed observations of every raw line, repeats kept."""
     return ingest.parse_observations(lines_table(spark, data_dir))
 
 
 def demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half-month demand lookup built from the crop water-use table."""
     return demand_ops.prepare_demand(water_use_table(spark, data_dir))
 
 
 def requirement_rows(spark: SparkSession, data_dir: str,
                      countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Daily requirement of the given countries, computed from the raw lines."""
     return requirement.irrigation_requirement(
         observations(spark, data_dir), demand(spark, data_dir), countries)
 
@@ -65,6 +70,7 @@ def staged_requirement(spark: SparkSession, data_dir: str,
 
 def report_rows(spark: SparkSession, data_dir: str, countries=DEFAULT_COUNTRIES,
                 ordered: bool = False) -> DataFrame:
+    """The monthly report of the given countries (unordered unless asked)."""
     return report.monthly_report(staged_requirement(spark, data_dir, countries), ordered=ordered)
 
 
@@ -84,10 +90,13 @@ def ingest_observations(spark, data_dir):
 
 
 def project_columns(spark, data_dir):
+    """The seven raw columns the ingest needs, text unchanged."""
     return ingest.project_columns(lines_table(spark, data_dir))
 
 
 def derive_columns(spark, data_dir):
+    """Typed precipitation, date and country code beside the raw station and rain text of every
+    line."""
     return ingest.derive_columns(lines_table(spark, data_dir))
 
 
@@ -101,55 +110,66 @@ def parse_doubles(spark, data_dir):
 
 
 def parse_dates(spark, data_dir):
+    """Every distinct date text with its calendar date, null when malformed."""
     distinct = (lines_table(spark, data_dir).select(F.col("date").alias("text"))
                 .where(F.col("text").isNotNull()).distinct())
     return distinct.select("text", parse_iso_date("text").alias("obs_date"))
 
 
 def name_countries(spark, data_dir):
+    """Every distinct station name with the country code taken from it."""
     names = (lines_table(spark, data_dir).select("name")
              .where(F.col("name").isNotNull()).distinct())
     return names.select("name", country_from_name("name").alias("country_code"))
 
 
 def calendar_parts(spark, data_dir):
+    """Calendar year and month of every distinct observation date."""
     return _distinct_dates(spark, data_dir).select(
         "obs_date", calendar_year("obs_date").alias("year"),
         calendar_month("obs_date").alias("month"))
 
 
 def date_to_epoch(spark, data_dir):
+    """Epoch seconds at midnight UTC of every distinct observation date, the rolling window's
+    ordering value."""
     return _distinct_dates(spark, data_dir).select(
         "obs_date", epoch_seconds("obs_date").alias("epoch_seconds"))
 
 
 def month_name_and_day(spark, data_dir):
+    """English month abbreviation and day of month of every distinct observation date."""
     return _distinct_dates(spark, data_dir).select(
         "obs_date", month_abbr("obs_date").alias("month_abbr"),
         F.dayofmonth("obs_date").alias("day"))
 
 
 def half_month_starts(spark, data_dir):
+    """First day (1 or 16) of the half-month of every distinct observation date."""
     return _distinct_dates(spark, data_dir).select(
         "obs_date", half_month_start("obs_date").alias("start_day"))
 
 
 def half_month_bucket(spark, data_dir):
+    """Half-month join key (such as 'Jul 16') of every distinct observation date."""
     return _distinct_dates(spark, data_dir).select(
         "obs_date", half_month_key("obs_date").alias("period_key"))
 
 
 def mm_to_inches(spark, data_dir):
+    """Every distinct precipitation value in millimetres and in inches."""
     values = (observations(spark, data_dir).select("precipitation")
               .where(F.col("precipitation").isNotNull()).distinct())
     return values.select("precipitation", to_inches("precipitation").alias("inches"))
 
 
 def filter_countries(spark, data_dir):
+    """Observations of the seven chosen countries, codes matched exactly."""
     return requirement.filter_countries(observations(spark, data_dir))
 
 
 def filter_measured(spark, data_dir):
+    """Observations that carry a precipitation value (dry days kept)."""
     return requirement.filter_measured(observations(spark, data_dir))
 
 
@@ -163,20 +183,26 @@ def prepare_demand(spark, data_dir):
 
 
 def period_start_labels(spark, data_dir):
+    """Every distinct half-month label with the label of its first day."""
     return demand_ops.period_start_labels(water_use_table(spark, data_dir))
 
 
 def demand_label_audit(spark, data_dir):
+    """Water-use labels that can match no date, values that are not numbers, and labels given
+    twice."""
     return demand_ops.demand_label_audit(water_use_table(spark, data_dir))
 
 
 # Requirement ----------------------------------------------------------------
 
 def join_seasonal_demand(spark, data_dir):
+    """Observations of every country with their half-month's crop water use."""
     return requirement.join_seasonal_demand(observations(spark, data_dir), demand(spark, data_dir))
 
 
 def requirement_gaps(spark, data_dir):
+    """Every distinct (water use, rain) pair of joined observations with its absolute gap in
+    inches."""
     joined = join_seasonal_demand(spark, data_dir)
     pairs = (joined.select("water_use_inches", "precipitation")
              .where(F.col("water_use_inches").isNotNull() & F.col("precipitation").isNotNull())
@@ -193,24 +219,30 @@ def irrigation_requirement(spark, data_dir):
 
 
 def deficit_requirement(spark, data_dir):
+    """Daily shortfall max(water use - rain, 0) of measured observations in the seven
+    countries."""
     return requirement.deficit_requirement(observations(spark, data_dir), demand(spark, data_dir))
 
 
 def unmatched_season_days(spark, data_dir):
+    """Measured observations whose half-month has no water-use row, by country and key."""
     return requirement.unmatched_season_days(observations(spark, data_dir), demand(spark, data_dir))
 
 
 def sql_over_views(spark, data_dir):
+    """Daily requirement computed by SQL over a named view of the joined observations."""
     return requirement.sql_over_views(join_seasonal_demand(spark, data_dir))
 
 
 # Rolling means and reports ----------------------------------------------------
 
 def rolling_mean(spark, data_dir):
+    """Every requirement row with its month-to-date mean pooled over all stations."""
     return rolling.rolling_mean(staged_requirement(spark, data_dir))
 
 
 def monthly_mean(spark, data_dir):
+    """Month-to-date means averaged per year, month, station name and country."""
     return rolling.monthly_mean(rolling.rolling_mean(staged_requirement(spark, data_dir)))
 
 
@@ -221,57 +253,74 @@ def monthly_report(spark, data_dir):
 
 
 def sort_report(spark, data_dir):
+    """Report rows with their 1-based position in year, month, name order."""
     return report.with_position(report_rows(spark, data_dir))
 
 
 def filter_country(spark, data_dir):
+    """France's rows of the finished seven-country report."""
     return report.filter_country(report_rows(spark, data_dir), "FR")
 
 
 def filter_month(spark, data_dir):
+    """July rows of the report, every year and country."""
     return report.filter_month(report_rows(spark, data_dir), 7)
 
 
 def filter_after_year(spark, data_dir):
+    """Report rows after 1990."""
     return report.filter_after_year(report_rows(spark, data_dir), 1990)
 
 
 def station_month_series(spark, data_dir):
+    """Yearly values per station name for France in July after 1990, chart-ready."""
     return report.station_month_series(report_rows(spark, data_dir), "FR", 7, 1990)
 
 
 def xy_series(spark, data_dir):
+    """x, y and series columns of France in March, not aggregated."""
     return report.xy_series(report_rows(spark, data_dir), "FR", 3)
 
 
 def report_single_country(spark, data_dir):
+    """Monthly report with the requirement computed for France alone, so the month-to-date mean
+    pools French rows only."""
     return report_rows(spark, data_dir, countries=("FR",))
 
 
 def monthly_report_all_countries(spark, data_dir):
+    """Monthly report over every country code, null included."""
     return report_rows(spark, data_dir, countries=None)
 
 
 def monthly_report_by_station(spark, data_dir):
+    """Monthly report per station id, so stations sharing a name stay apart."""
     return report.monthly_report(staged_requirement(spark, data_dir),
                                  group_keys=("station", "name", "country_code"), ordered=False)
 
 
 def country_month_to_date_mean(spark, data_dir):
+    """Monthly report whose month-to-date mean pools rows within each country instead of across
+    countries."""
     return report.monthly_report(staged_requirement(spark, data_dir),
                                  pool_keys=("country_code",), ordered=False)
 
 
 def monthly_deficit_report(spark, data_dir):
+    """Monthly report built from the deficit-only requirement, surplus rain counting as zero
+    need."""
     deficits = requirement.deficit_requirement(observations(spark, data_dir), demand(spark, data_dir))
     return report.monthly_report(stage(deficits, "deficit"), value="deficit", ordered=False)
 
 
 def station_trailing_mean(spark, data_dir):
+    """Per-station trailing 31-day mean of the daily requirement, crossing month ends."""
     return rolling.trailing_mean(requirement_rows(spark, data_dir))
 
 
 def monthly_report_merged(spark, data_dir):
+    """Monthly report over merged observations: one per station and day, the newest download's
+    value."""
     merged = merge_revisions(lines_table(spark, data_dir))
     reqs = requirement.irrigation_requirement(merged, demand(spark, data_dir))
     return report.monthly_report(stage(reqs, "merged_requirement"), ordered=False)
@@ -284,27 +333,34 @@ def _report_points(spark, data_dir) -> DataFrame:
 
 
 def country_month_trend(spark, data_dir):
+    """Least-squares line of the report value on year for every country and month, with point
+    count, residual sum of squares and legend label."""
     return trend.trend_with_residuals(_report_points(spark, data_dir))
 
 
 def trend_fit(spark, data_dir):
+    """Slope and intercept of every country-month trend line."""
     return trend.fit_trend(_report_points(spark, data_dir)).drop("n")
 
 
 def trend_residuals(spark, data_dir):
+    """Point count and residual sum of squares of every country-month trend line."""
     return country_month_trend(spark, data_dir).select("country_code", "month", "n", "rss")
 
 
 def trend_labels(spark, data_dir):
+    """Legend label of every country-month trend line."""
     return country_month_trend(spark, data_dir).select("country_code", "month", "label")
 
 
 def trend_predict(spark, data_dir):
+    """Every report row with its group's fitted trend value."""
     points = _report_points(spark, data_dir)
     return trend.predict(points, trend.fit_trend(points))
 
 
 def dashboard_trend_slice(spark, data_dir):
+    """Points, fitted values and label of France in March, the dashboard's default selection."""
     points = _report_points(spark, data_dir)
     return trend.dashboard_slice(points, trend.trend_with_residuals(points), "FR", 3)
 
@@ -312,18 +368,23 @@ def dashboard_trend_slice(spark, data_dir):
 # Data quality ---------------------------------------------------------------
 
 def duplicate_lines(spark, data_dir):
+    """Source lines delivered more than once, with their number of copies."""
     return quality.duplicate_lines(lines_table(spark, data_dir))
 
 
 def station_day_conflicts(spark, data_dir):
+    """Station days held by several distinct lines and whether their rain values disagree."""
     return quality.station_day_conflicts(lines_table(spark, data_dir))
 
 
 def station_catalog(spark, data_dir):
+    """One row per station: span, days and rows reported, and its name and country when
+    unambiguous."""
     return quality.station_catalog(observations(spark, data_dir))
 
 
 def station_name_collisions(spark, data_dir):
+    """Station names used by several stations, which the report merges."""
     return quality.station_name_collisions(observations(spark, data_dir))
 
 
@@ -336,15 +397,21 @@ def quarantine_bad_rows(spark, data_dir):
 
 
 def file_header_audit(spark, data_dir):
+    """Per listed file: column count, PRCP position, missing needed columns and unexpected
+    ones."""
     return quality.file_header_audit(read_table(spark, data_dir, "archive_files"))
 
 
 def ingest_file_status(spark, data_dir):
+    """Per listed file: lines read, distinct lines, unusable dates and rain values, and whether
+    the file is empty or header-only."""
     return quality.ingest_file_status(read_table(spark, data_dir, "archive_files"),
                                       lines_table(spark, data_dir))
 
 
 def country_partition_counts(spark, data_dir):
+    """Rows and distinct stations per country code (null as its own row), the counts each
+    country partition of the observations table holds."""
     return quality.country_partition_counts(observations(spark, data_dir))
 
 
@@ -356,6 +423,7 @@ def merge_snapshot_revisions(spark, data_dir):
 
 
 def distinct_line_observations(spark, data_dir):
+    """One typed observation per distinct source line (copies collapsed)."""
     return ingest.line_observations(lines_table(spark, data_dir))
 
 
@@ -364,6 +432,7 @@ def distinct_line_observations(spark, data_dir):
 # what it wrote, read back.
 
 def sink_observations(spark, data_dir):
+    """Observations appended to a country-partitioned table, read back."""
     path = new_work_dir(spark, "observations")
     jobs.write_observations(observations(spark, data_dir), path)
     return jobs.read_observations(spark, path)
@@ -378,29 +447,36 @@ def scan_partitioned_parquet(spark, data_dir):
 
 
 def sink_demand(spark, data_dir):
+    """Demand lookup appended to a table partitioned by period start, read back."""
     path = new_work_dir(spark, "demand")
     jobs.write_demand(demand(spark, data_dir), path)
     return jobs.read_demand(spark, path)
 
 
 def sink_requirement(spark, data_dir):
+    """Daily requirement appended to a country-partitioned table, read back."""
     path = new_work_dir(spark, "requirement")
     jobs.write_requirement(requirement_rows(spark, data_dir), path)
     return jobs.read_requirement(spark, path)
 
 
 def append_union(spark, data_dir):
+    """Each archive download appended as its own batch to one table, read back as one: every
+    row of both, nothing merged."""
     return jobs.append_downloads(spark, lines_table(spark, data_dir),
                                  new_work_dir(spark, "observations"))
 
 
 def ingest_prefix_batches(spark, data_dir):
+    """Observations ingested in file-name prefix batches A* to Z*, each batch's failure
+    recorded without stopping the next; one status row per batch."""
     return jobs.ingest_prefix_batches(
         spark, read_table(spark, data_dir, "archive_files"), lines_table(spark, data_dir),
         new_work_dir(spark, "observations"))
 
 
 def resume_ingest_after_stop(spark, data_dir):
+    """Files no earlier run loaded, ingested batch by batch with a new run's log entries."""
     root = new_work_dir(spark, "resume")
     return jobs.resume_ingest(
         spark, read_table(spark, data_dir, "archive_files"),
@@ -409,11 +485,14 @@ def resume_ingest_after_stop(spark, data_dir):
 
 
 def rerun_safe_ingest(spark, data_dir):
+    """Observations keyed by source line, upserted so reruns and repeated lines add nothing."""
     return jobs.ingest_new_lines(spark, lines_table(spark, data_dir),
                                  new_work_dir(spark, "line_observations"))
 
 
 def raw_to_monthly_report(spark, data_dir):
+    """The whole batch from raw lines to the monthly report, writing observations, demand and
+    requirement on the way."""
     return jobs.raw_to_monthly_report(spark, lines_table(spark, data_dir),
                                       water_use_table(spark, data_dir),
                                       new_work_dir(spark, "batch"))
@@ -426,20 +505,25 @@ def _exported(spark, data_dir) -> str:
 
 
 def export_reports(spark, data_dir):
+    """Monthly report of the seven countries exported as one headered, sorted CSV file per
+    country, read back."""
     return jobs.read_exported_reports(spark, _exported(spark, data_dir))
 
 
 def sink_csv_per_key(spark, data_dir):
+    """Monthly report written as one headered, sorted CSV file per country code, read back."""
     root = new_work_dir(spark, "csv_per_key")
     jobs.export_reports(report_rows(spark, data_dir), root, countries=None)
     return jobs.read_exported_reports(spark, root)
 
 
 def scan_report_csv(spark, data_dir):
+    """France's exported report CSV folder read back as typed rows (only that folder is read)."""
     return jobs.read_exported_reports(spark, _exported(spark, data_dir), countries=("FR",))
 
 
 def trend_from_exported_reports(spark, data_dir):
+    """Country-month trend lines fitted from the exported per-country CSV files."""
     points = materialize(jobs.read_exported_reports(spark, _exported(spark, data_dir)))
     return trend.trend_with_residuals(points)
 
