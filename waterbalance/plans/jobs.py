@@ -339,8 +339,8 @@ REPORT_PARTITIONS = ("year", "month")
 
 
 def build_report_store(spark: SparkSession, req: DataFrame, root: str) -> None:
-    """Store requirement rows and the report they give, both partitioned by
-    year and month so later updates touch only their months."""
+    """Store requirement rows (by year) and the report they give (by year
+    and month), so later updates read and rewrite only their months."""
     _append_requirement_months(req, f"{root}/requirement")
     rep = report.monthly_report(_read_requirement_months(spark, f"{root}/requirement"),
                                 ordered=False)
@@ -364,6 +364,8 @@ def update_report_store(spark: SparkSession, new_req: DataFrame, root: str) -> D
         wanted = F.lit(False)
         for year, month in months:
             wanted = wanted | ((F.col("year") == year) & (F.col("month") == month))
+        # A condition on the partition column alone prunes the year folders.
+        wanted = F.col("year").isin(sorted({year for year, _ in months})) & wanted
         rep = report.monthly_report(stored.where(wanted), ordered=False)
         (rep.hint("rebalance", *REPORT_PARTITIONS).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
@@ -378,10 +380,13 @@ def read_report_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _append_requirement_months(req: DataFrame, path: str) -> None:
+    # Requirement rows are only read back by month, never rewritten, so
+    # yearly folders suffice: a month filter prunes the year folder and is
+    # pushed into the Parquet scan for the month.
     write_partitioned(req.select(*REQUIREMENT.fieldNames(),
-                                 F.year("obs_date").alias("year"),
-                                 F.month("obs_date").alias("month")),
-                      path, list(REPORT_PARTITIONS))
+                                 F.month("obs_date").alias("month"),
+                                 F.year("obs_date").alias("year")),
+                      path, "year")
 
 
 def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
