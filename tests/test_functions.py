@@ -93,3 +93,13 @@ def test_snapshot_and_batch(spark):
     df = one_column(spark, ["daily-summaries/snapshot=2019-11-18/ASZ00000028.csv", "x/y.csv"])
     got = [tuple(r) for r in df.select(W.snapshot_date("v"), W.prefix_batch("v")).collect()]
     assert got == [(dt.date(2019, 11, 18), "A*"), (None, "y*")]
+
+
+def test_country_cut_equals_split_rule(spark):
+    # Made-up names with empty pieces, doubled separators and blanks.
+    names = ["A, , FR", "A,, FR", "A, FR, ", ", FR", "A, B,C, D", " , ", "A,  FR",
+             "A, FR, FR", "", "X, Y, Z, W"]
+    df = one_column(spark, names).select("v", W.country_from_name("v").alias("c"))
+    for row in df.collect():
+        pieces = row.v.split(", ")
+        assert row.c == (pieces[1] if len(pieces) > 1 else None), row.v
