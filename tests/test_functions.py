@@ -103,3 +103,52 @@ def test_country_cut_equals_split_rule(spark):
     for row in df.collect():
         pieces = row.v.split(", ")
         assert row.c == (pieces[1] if len(pieces) > 1 else None), row.v
+
+
+def _plain_decimal(text):
+    """The parsing rule stated directly: optional sign, digits with an
+    optional fraction or a bare fraction, surrounding blanks ignored."""
+    import re
+    if text is None:
+        return None
+    stripped = text.strip(" ")
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", stripped):
+        return float(stripped)
+    return None
+
+
+def test_parse_decimal_matches_rule_on_random_text(spark):
+    import random
+    rng = random.Random(5)
+    alphabet = "0123456789..+- eE,T"
+    texts = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(3000)}
+    df = one_column(spark, sorted(texts)).select("v", W.parse_decimal("v").alias("d"))
+    for row in df.collect():
+        assert row.d == _plain_decimal(row.v), repr(row.v)
+
+
+def test_parse_iso_date_matches_rule_on_random_text(spark):
+    import random
+    rng = random.Random(9)
+    texts = set()
+    for _ in range(3000):
+        year, month, day = rng.randint(1890, 2030), rng.randint(0, 39), rng.randint(0, 39)
+        form = rng.randrange(4)
+        if form == 0:
+            texts.add(f"{year}-{month:02d}-{day:02d}")
+        elif form == 1:
+            texts.add(f" {year}-{month:02d}-{day:02d} ")
+        elif form == 2:
+            texts.add(f"{year}{month:02d}{day:02d}")
+        else:
+            texts.add(f"{year}-{month}-{day}")
+    df = one_column(spark, sorted(texts)).select("v", W.parse_iso_date("v").alias("d"))
+    for row in df.collect():
+        stripped = row.v.strip(" ")
+        expected = None
+        if len(stripped) == 10 and stripped[4] == "-" and stripped[7] == "-":
+            try:
+                expected = dt.date(int(stripped[:4]), int(stripped[5:7]), int(stripped[8:]))
+            except ValueError:
+                expected = None
+        assert row.d == expected, repr(row.v)
