@@ -100,3 +100,31 @@ def test_archive_batches_read_only_their_files(spark, tmp_path):
     back = jobs.read_observations(spark, target).collect()
     assert sorted((r.station, r.country_code) for r in back) == [
         ("FR01", "FR"), ("FR01", "FR"), ("FR02", "FR"), ("FR02", "FR"), ("HU01", "HU")]
+
+
+def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):
+    from waterbalance.sources import read_demand_csv
+    # Made-up water-use file: a leading blank inside quotes, an empty value,
+    # a repeated row and a note row without a label.
+    (tmp_path / "demand.csv").write_text(
+        'DATE,WATER_USE_ET_INCHES\n'
+        '"Jul 1-15","5.12"\n'
+        '" Oct 1-15","2.20"\n'
+        '"Feb 16-28",\n'
+        '"Jun 16-30","4.5"\n'
+        '"Jun 16-30","4.5"\n'
+        ',"values are inches per half month"\n')
+    rows = [tuple(r) for r in read_demand_csv(spark, str(tmp_path)).collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("Jul 1-15", "5.12"), (" Oct 1-15", "2.20"), ("Feb 16-28", None),
+        ("Jun 16-30", "4.5"), ("Jun 16-30", "4.5"),
+        (None, "values are inches per half month")], key=str)
+    demand = {(r.period, r.period_start): r.water_use_inches
+              for r in prepare_demand(from_csv(read_demand_csv(spark, str(tmp_path)))).collect()}
+    assert demand[(" Oct 1-15", " Oct 1")] == 2.2
+    assert demand[("Feb 16-28", "Feb 16")] is None
+
+
+def from_csv(df):
+    from waterbalance.operators.demand import from_demand_csv
+    return from_demand_csv(df)
