@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from waterbalance.plans import jobs
 from waterbalance.schemas import LINE_OBSERVATIONS, REQUIREMENT
-from waterbalance.sources import read_station_csv
+from waterbalance.sources import read_demand_csv, read_station_csv
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
-from waterbalance.operators.demand import prepare_demand
+from waterbalance.operators.demand import from_demand_csv, prepare_demand
 
 from tests.builders import GOLDEN_WATER_USE, golden_lines, water_use_df
 
@@ -103,7 +103,6 @@ def test_archive_batches_read_only_their_files(spark, tmp_path):
 
 
 def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):
-    from waterbalance.sources import read_demand_csv
     # Made-up water-use file: a leading blank inside quotes, an empty value,
     # a repeated row and a note row without a label.
     (tmp_path / "demand.csv").write_text(
@@ -120,11 +119,6 @@ def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):
         ("Jun 16-30", "4.5"), ("Jun 16-30", "4.5"),
         (None, "values are inches per half month")], key=str)
     demand = {(r.period, r.period_start): r.water_use_inches
-              for r in prepare_demand(from_csv(read_demand_csv(spark, str(tmp_path)))).collect()}
+              for r in prepare_demand(from_demand_csv(read_demand_csv(spark, str(tmp_path)))).collect()}
     assert demand[(" Oct 1-15", " Oct 1")] == 2.2
     assert demand[("Feb 16-28", "Feb 16")] is None
-
-
-def from_csv(df):
-    from waterbalance.operators.demand import from_demand_csv
-    return from_demand_csv(df)
