@@ -122,3 +122,24 @@ def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):
               for r in prepare_demand(from_demand_csv(read_demand_csv(spark, str(tmp_path)))).collect()}
     assert demand[(" Oct 1-15", " Oct 1")] == 2.2
     assert demand[("Feb 16-28", "Feb 16")] is None
+
+
+def test_usage_example_from_files(spark, tmp_path):
+    # Made-up archive of one station file and a two-row water-use file.
+    folder = tmp_path / "archive" / "daily-summaries" / "snapshot=1"
+    folder.mkdir(parents=True)
+    (folder / "FR01.csv").write_text(
+        '"STATION","DATE","LATITUDE","LONGITUDE","ELEVATION","NAME","PRCP"\n'
+        '"FR01","2000-07-01","45.0","2.0","100","ALPHA, FR","0"\n'
+        '"FR01","2000-07-16","45.0","2.0","100","ALPHA, FR","304.8"\n')
+    (tmp_path / "archive" / "crop_water_use.csv").write_text(
+        'DATE,WATER_USE_ET_INCHES\n"Jul 1-15","4.0"\n"Jul 16-31","5.0"\n')
+    from waterbalance.operators import ingest, report, requirement
+    lines = read_station_csv(spark, f"{tmp_path}/archive/daily-summaries/*/")
+    demand = prepare_demand(from_demand_csv(
+        read_demand_csv(spark, f"{tmp_path}/archive/crop_water_use.csv")))
+    req = requirement.irrigation_requirement(ingest.parse_observations(lines), demand,
+                                             countries=("FR", "HU"))
+    # Requirements 4 and 7; month-to-date means 4 and 5.5; their mean 4.75.
+    assert [tuple(r) for r in report.monthly_report(req).collect()] == [
+        (2000, 7, "ALPHA, FR", "FR", 4.75)]
