@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterbalance.llm import contamination, language, main_text, packing, secrets
+from waterbalance.llm import contamination, language, main_text, neighbours, packing, quality, secrets
 from waterbalance.sources.tables import table_path
 
 
@@ -81,3 +81,19 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from labelled ones not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = quality.sample_labels(
+        read_table(spark, sf_dir, "labels").where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")  # bounded by the sample size
+    score = quality.quality_score("text", quality.fit_quality(labelled), spark)
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
