@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterbalance.llm import contamination, language, main_text, neighbours, packing, quality, secrets
+from waterbalance.llm import contamination, language, main_text, near_duplicates, neighbours, packing, quality, secrets
 from waterbalance.sources.tables import table_path
 
 
@@ -97,3 +97,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     score = quality.quality_score("text", quality.fit_quality(labelled), spark)
     return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class and number of near duplicates of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
