@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waterbalance.llm import contamination, language, main_text, near_duplicates, neighbours, packing, quality, secrets
+from waterbalance.llm import (
+    contamination, language, main_text, near_duplicates, neighbours, packing, quality, repeats, secrets)
 from waterbalance.sources.tables import table_path
 
 
@@ -102,3 +103,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of near duplicates of every document."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that repeat."""
+    kept = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -132,11 +132,12 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     (also across texts: the caller leaves those out)."""
     if len(codes) < size:
         return np.zeros(0, np.uint64)
-    value = codes[:len(codes) - size + 1].copy()
-    for i in range(1, size):
-        value = (value * _STEP) ^ (value >> np.uint64(32))
-        value += codes[i:len(codes) - size + 1 + i]
-    return mix(value)
+    span, value = 1, codes
+    while 2 * span <= size:
+        value = mix(value[:-span] * _STEP + value[span:])
+        span *= 2
+    # Two overlapping spans cover the window.
+    return mix(value[:len(codes) - size + 1] * _MIX_1 + value[size - span:])
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:
