@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterbalance.llm import (
-    contamination, language, main_text, near_duplicates, neighbours, packing, quality, repeats, secrets)
+    contamination, language, licenses, main_text, near_duplicates, neighbours, packing, quality, repeats, secrets)
 from waterbalance.sources.tables import table_path
 
 
@@ -109,3 +109,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages of 35 words or more that repeat."""
     kept = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every license notice in every document."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
