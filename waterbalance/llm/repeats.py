@@ -11,7 +11,7 @@ passage arises wherever the passage occurs.
 Every window of ``window`` words is therefore filed under one of the highest
 symbols whose context it contains.  Equal windows are filed alike, so each file
 (a shuffle bucket) verifies its windows by itself, and neighbouring windows
-stay together.  Windows that repeat inside a task's batch are settled there and
+stay together.  Windows that repeat among those a task holds are settled there and
 sent on once, however common they are.
 """
 
@@ -30,6 +30,7 @@ from waterbalance.llm import words as W
 WINDOW = 35   # words
 ROUNDS = 5    # of naming pairs
 BUCKETS_PER_PARTITION = 2
+WINDOWS_HELD = 1_000_000  # about, by a task before it sends them on
 
 _FILED = "bucket int, texts binary, starts binary, counts binary, codes binary"
 _NAMES = [part.split()[0] for part in _FILED.split(", ")]
@@ -136,37 +137,47 @@ def _runs(text: np.ndarray, start: np.ndarray, *more: np.ndarray) -> tuple[np.nd
     return first, np.diff(np.append(first, len(text)))
 
 
+def _rows_by_bucket(parts: list[tuple]) -> pa.RecordBatch:
+    """One row per bucket with its windows, and one with the windows that are
+    settled because they repeat among ``parts``."""
+    text, start, bucket, code = (np.concatenate(x) for x in zip(*parts))
+    _, first, place, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
+    rows = []
+    settled = np.flatnonzero(count[place] > 1)
+    if len(settled):
+        at, size = _runs(text[settled], start[settled])
+        rows.append((int(bucket[settled[0]]), text[settled][at], start[settled][at], size, code[:0]))
+    sent = np.sort(first)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    for own in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1):
+        at, size = _runs(text[own], start[own])
+        rows.append((int(bucket[own[0]]), text[own][at], start[own][at], size, code[own]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
+         pa.array([r[2].tobytes() for r in rows], pa.binary()),
+         pa.array([r[3].astype(np.int32).tobytes() for r in rows], pa.binary()),
+         pa.array([r[4].tobytes() for r in rows], pa.binary())], _NAMES)
+
+
 def _file_windows(buckets: int, window: int):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            keys, parts = batch["text_key"].to_numpy(), []
+            keys = batch["text_key"].to_numpy()
             for part in W.words_of(batch["text"]):
                 start = np.flatnonzero(W.window_starts(part.first, window))
-                if len(start):
-                    text = part.text_of_word()[start]
-                    parts.append((keys[part.row + text], (start - part.first[text]).astype(np.int32),
-                                  (filing_symbols(part, start, window) % np.uint64(buckets)).astype(np.int32),
-                                  W.windows(part.codes, window)[start]))
-            if not parts:
-                continue
-            text, start, bucket, code = (np.concatenate(x) for x in zip(*parts))
-            _, first, place, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-            rows = []
-            settled = np.flatnonzero(count[place] > 1)
-            if len(settled):
-                at, size = _runs(text[settled], start[settled])
-                rows.append((int(bucket[settled[0]]), text[settled][at], start[settled][at], size, code[:0]))
-            sent = np.sort(first)
-            sent = sent[np.argsort(bucket[sent], kind="stable")]
-            edges = np.flatnonzero(np.diff(bucket[sent])) + 1
-            for own in np.split(sent, edges):
-                at, size = _runs(text[own], start[own])
-                rows.append((int(bucket[own[0]]), text[own][at], start[own][at], size, code[own]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1].tobytes() for r in rows], pa.binary()),
-                 pa.array([r[2].tobytes() for r in rows], pa.binary()),
-                 pa.array([r[3].astype(np.int32).tobytes() for r in rows], pa.binary()),
-                 pa.array([r[4].tobytes() for r in rows], pa.binary())], _NAMES)
+                if not len(start):
+                    continue
+                text = part.text_of_word()[start]
+                parts.append((keys[part.row + text], (start - part.first[text]).astype(np.int32),
+                              (filing_symbols(part, start, window) % np.uint64(buckets)).astype(np.int32),
+                              W.windows(part.codes, window)[start]))
+                held += len(start)
+                if held >= WINDOWS_HELD:
+                    yield _rows_by_bucket(parts)
+                    parts, held = [], 0
+        if parts:
+            yield _rows_by_bucket(parts)
 
     return file
 
