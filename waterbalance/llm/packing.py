@@ -10,7 +10,6 @@ the next best-fit round.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import reduce
 from zlib import crc32
@@ -21,112 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waterbalance.llm import words as W
+from waterbalance.llm.byte_pairs import BytePairTokenizer
 from waterbalance.session import stage
 
 SEQUENCE = 2048       # tokens
 END_TOKEN = 0
 NEARLY_FULL = 8       # free tokens, at most, of a sequence that is left as it is
 ITEMS_PER_TASK = 50_000   # underfull sequences, about, that meet in one task
-KNOWN_WORDS = 400_000     # words whose tokens a Python worker remembers
-
-# Blanks before a word belong to the word's own tokens.
-_SPACED = W.byte_table(bytes([0x20, *range(0x09, 0x0E)]))
-# Blanks and controls that may merge with the blanks around them: texts with
-# these are tokenised whole.
-_OTHER_BLANKS = (r"[\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
 PIECE = "piece:int,start:bigint,length:int,ids_crc32:bigint"
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()),
                               ("ids_crc32", pa.int64())]))
 
 
-class TokenIds:
-    """Token ids of texts, from a tokenizer file, each word looked up once.
-
-    A byte-level tokenizer never joins the end of a word with the blank after
-    it.  So a text's ids are those of its words, each with the blanks before
-    it, one after the other.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self):
-        self.codes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, codes: np.ndarray, texts: list[str]):
-        if len(self.codes) + len(codes) > KNOWN_WORDS and len(self.codes):
-            return False
-        ids = self.encode(texts)
-        first = np.cumsum([0, *map(len, ids)]) + self.first[-1]
-        place = np.arange(len(self.first) - 1, len(self.first) - 1 + len(codes))
-        at = np.searchsorted(self.codes, codes)
-        self.codes, self.place = np.insert(self.codes, at, codes), np.insert(self.place, at, place)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32)])
-        self.first = np.concatenate([self.first, first[1:]])
-        return True
-
-    def _missing(self, codes: np.ndarray) -> np.ndarray:
-        if not len(self.codes):
-            return np.ones(len(codes), bool)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return self.codes[at] != codes
-
-    def of_texts(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of each text, in order; null counts as empty."""
-        whole = pc.match_substring_regex(column.fill_null(""), _OTHER_BLANKS).to_numpy(zero_copy_only=False)
-        for row, data, text_start in W.slices(column):
-            ids, first = self._of_slice(data, text_start)
-            for t in range(len(text_start) - 1):
-                if whole[row + t]:
-                    yield np.array(self.encode([column[row + t].as_py()])[0], np.uint32)
-                else:
-                    yield ids[first[t]:first[t + 1]]
-
-    def _of_slice(self, data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        start, first = spaced_words(data, text_start)
-        if not len(start):
-            return np.zeros(0, np.uint32), first
-        end = np.append(start[1:], len(data))
-        place = np.arange(len(data)) - np.repeat(start, end - start)
-        codes = W.mix(np.add.reduceat(W.BYTE_VALUE[data] * W.powers(int(place.max()) + 1)[place], start))
-        distinct, at, word = np.unique(codes, return_index=True, return_inverse=True)
-        missing = np.flatnonzero(self._missing(distinct))
-        if len(missing):
-            raw = data.tobytes()
-            spans = zip(start[at[missing]].tolist(), end[at[missing]].tolist())
-            texts = [raw[a:b].decode() for a, b in spans]
-            if not self._learn(distinct[missing], texts):
-                self._forget()
-                self._learn(distinct, [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())])
-        known = self.place[np.searchsorted(self.codes, distinct)][word]
-        count = self.first[known + 1] - self.first[known]
-        total = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(total[-1]) - np.repeat(total[:-1] - self.first[known], count)]
-        return ids, total[first]
-
-
-def spaced_words(data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of every word with the blanks before it; for each text, the place
-    of its first one."""
-    blank = _SPACED[data] == 0
-    opens = np.zeros(len(data), bool)
-    opens[1:] = blank[1:] & ~blank[:-1]
-    opens[text_start[:-1][np.diff(text_start) > 0]] = True
-    start = np.flatnonzero(opens)
-    return start, np.searchsorted(start, text_start)
-
-
-_LOADED: dict[str, TokenIds] = {}
+_LOADED: dict[str, BytePairTokenizer] = {}
 
 
 def pieces(text: Column | str, tokenizer_file: str, size: int = SEQUENCE, end_token: int = END_TOKEN) -> Column:
@@ -141,7 +48,7 @@ def pieces(text: Column | str, tokenizer_file: str, size: int = SEQUENCE, end_to
     @F.arrow_udf(f"array<struct<{PIECE}>>")
     def cut(column: pa.Array) -> pa.Array:
         if tokenizer_file not in _LOADED:
-            _LOADED[tokenizer_file] = TokenIds(tokenizer_file)
+            _LOADED[tokenizer_file] = BytePairTokenizer(tokenizer_file)
         rows = []
         for ids in _LOADED[tokenizer_file].of_texts(column):
             ids = np.append(ids, end_token).astype("<u4")
