@@ -7,6 +7,7 @@ with the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waterbalance.llm import contamination, jobs, language, near_duplicates, packing, secrets
 from waterbalance.session import stage
@@ -28,8 +29,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by the name of their kind."""
-    return secrets.redact_secrets(docs)
+    """Replace credentials by the name of their kind and count the characters
+    anew."""
+    redacted = secrets.redact_secrets(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
