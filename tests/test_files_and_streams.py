@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waterbalance.plans import jobs
-from waterbalance.schemas import LINE_OBSERVATIONS, REQUIREMENT
+from waterbalance.schemas import INGEST_RUNS, LINE_OBSERVATIONS, REQUIREMENT
 from waterbalance.sources import read_demand_csv, read_station_csv
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
 from waterbalance.operators.demand import from_demand_csv, prepare_demand
@@ -41,11 +41,57 @@ def test_columns_follow_each_header(spark, tmp_path):
     ]
 
 
-def test_too_wide_header_is_refused(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text(",".join(f'"C{i}"' for i in range(9)) + "\n")
-    with pytest.raises(ValueError):
-        read_station_csv(spark, str(tmp_path), max_columns=8).collect()
-    assert read_station_csv(spark, str(tmp_path), max_columns=9).count() == 0
+def test_wide_files_quotes_and_blanks_in_paths(spark, tmp_path):
+    # Made-up files: 77 columns, doubled quotes in a name, a blank in the path.
+    folder = tmp_path / "a b"
+    folder.mkdir()
+    extra = ",".join(f'"C{i}"' for i in range(73))
+    (folder / "S 1.csv").write_text(
+        f'{extra},"STATION","NAME","DATE","PRCP"\n' + "," * 73 + '"FR01","X ""Y"", FR","2000-07-01","5"\n')
+    (folder / "S2.csv").write_text(STANDARD)
+    rows = read_station_csv(spark, str(folder)).collect()
+    assert sorted((r.station, r.name, r.prcp) for r in rows) == [
+        ("FR01", 'ALPHA, FR', "  2.5"), ("FR01", 'ALPHA, FR', "0"), ("FR01", 'X "Y", FR', "5")]
+
+
+def test_exported_names_keep_blanks_and_quotes(spark, tmp_path):
+    rows = [(2000, 7, ' ALPHA, FR ', "FR", 1.5), (2000, 8, 'B "X", FR', "FR", 2.0)]
+    table = spark.createDataFrame(rows, "year int, month int, name string, country_code string, "
+                                        "rolling_average_irrigation_requirement double")
+    jobs.export_reports(table, str(tmp_path / "out"))
+    back = jobs.read_exported_reports(spark, str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in back.select(*table.columns).collect()) == rows
+
+
+def test_resume_after_a_stop_between_write_and_log(spark, tmp_path, monkeypatch):
+    lines = golden_lines(spark)
+    archive = lines.select(F.col("source_file").alias("path")).distinct()
+    log = spark.createDataFrame([], INGEST_RUNS)
+    target, log_path = str(tmp_path / "obs"), str(tmp_path / "log")
+    written = jobs._write_log
+
+    def stop_before_the_end(spark, log_path, run_id, batch, entries, files):
+        if entries[0][2] == "finished":
+            raise KeyboardInterrupt
+        written(spark, log_path, run_id, batch, entries, files)
+
+    monkeypatch.setattr(jobs, "_write_log", stop_before_the_end)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.resume_ingest(spark, archive, log, lines, target, log_path)
+    monkeypatch.setattr(jobs, "_write_log", written)
+    jobs.resume_ingest(spark, archive, log, lines, target, log_path)
+    assert jobs.read_observations(spark, target).count() == lines.count()
+    assert jobs.resume_ingest(spark, archive, log, lines, target, log_path).count() == 0
+    entries = jobs.read_log(spark, log_path)
+    assert entries.count() == entries.select("entry_id").distinct().count()
+
+
+def test_merge_passes_over_a_stopped_version(spark, tmp_path):
+    lines, store = golden_lines(spark), str(tmp_path / "store")
+    first = sorted(map(str, jobs.upsert_merged(spark, lines, store).collect()))
+    (tmp_path / "store" / "v2").mkdir()
+    assert sorted(map(str, jobs.upsert_merged(spark, lines, store).collect())) == first
+    assert (tmp_path / "store" / "v3" / "_SUCCESS").exists()
 
 
 def test_stream_restart_adds_no_duplicates(spark, tmp_path):
@@ -87,11 +133,12 @@ def test_archive_batches_read_only_their_files(spark, tmp_path):
     (archive / "snapshot=2" / "FR02.csv").write_text(STANDARD.replace("FR01", "FR02"))
     (archive / "snapshot=1" / "HU01.csv").write_text(MOVED)
     (archive / "snapshot=1" / "NL01.csv").write_text(HEADER_ONLY)
-    # Made-up broken file: the header is wider than the reader allows.
-    (archive / "snapshot=2" / "ZZ01.csv").write_text(",".join(f'"C{i}"' for i in range(70)) + "\n")
+    # Made-up broken file: not the compressed data its name promises.
+    (archive / "snapshot=2" / "ZZ01.csv.gz").write_text("broken")
+    (archive / "snapshot=2" / "9X01.csv").write_text(STANDARD.replace("FR01", "9X01"))
     target = str(tmp_path / "obs")
     status = {r.batch: r for r in jobs.ingest_archive_batches(spark, str(archive), target).collect()}
-    assert len(status) == 26
+    assert len(status) == 27 and sum(r.rows for r in status.values()) == 7
     assert (status["F*"].files, status["F*"].rows, status["F*"].error) == (2, 4, None)
     assert (status["H*"].files, status["H*"].rows) == (1, 1)
     assert status["N*"].rows == 0 and status["N*"].error is None
@@ -99,7 +146,7 @@ def test_archive_batches_read_only_their_files(spark, tmp_path):
     assert status["A*"].empty and not status["F*"].empty
     back = jobs.read_observations(spark, target).collect()
     assert sorted((r.station, r.country_code) for r in back) == [
-        ("FR01", "FR"), ("FR01", "FR"), ("FR02", "FR"), ("FR02", "FR"), ("HU01", "HU")]
+        ("9X01", "FR"), ("9X01", "FR"), ("FR01", "FR"), ("FR01", "FR"), ("FR02", "FR"), ("FR02", "FR"), ("HU01", "HU")]
 
 
 def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):

@@ -13,10 +13,10 @@ from waterbalance.functions._util import as_column
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a bare fraction.  No exponent, no thousands separator, no decimal comma.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 # A calendar date written YYYY-MM-DD.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_decimal(text) -> Column:

@@ -62,9 +62,8 @@ def read_requirement(spark: SparkSession, path: str) -> DataFrame:
 def append_downloads(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Append each archive download as its own ingest batch, oldest first,
     and read the table back as one: rows of both, nothing merged."""
-    downloads = sorted(
-        row[0] for row in lines.select(snapshot_date("source_file").alias("s"))
-        .distinct().collect())
+    downloads = [row[0] for row in lines.select(snapshot_date("source_file").alias("s"))
+                 .distinct().orderBy(F.col("s").asc_nulls_first()).collect()]
     for download in downloads:
         batch = lines.where(snapshot_date("source_file").eqNullSafe(F.lit(download)))
         write_observations(ingest.parse_observations(batch), path)
@@ -117,13 +116,16 @@ def ingest_archive_batches(spark: SparkSession, archive_root: str, target: str,
     folder per download by default), so listing and reading a batch never
     touches another batch's files.  Columns are taken by each file's own
     header.  A batch that fails is recorded with its error and the next one
-    still runs.  Returns one status row per letter (``files`` counts the
-    batch's non-empty files).
+    still runs.  Files whose names start with none of the letters form a last
+    batch.  Returns one status row per letter (``files`` counts the batch's
+    non-empty files), and one for that last batch if it has files.
     """
     status = []
-    for letter in letters:
-        batch = f"{letter}*"
-        pattern = f"{archive_root.rstrip('/')}/{folder_glob}/{batch}"
+    folder = f"{archive_root.rstrip('/')}/{folder_glob}"
+    rest = f"[^{''.join(letters)}]*"
+    batches = [f"{letter}*" for letter in letters] + [rest] * _glob_matches(spark, f"{folder}/{rest}")
+    for batch in batches:
+        pattern = f"{folder}/{batch}"
         files = rows = 0
         error = None
         try:
@@ -148,6 +150,8 @@ def _glob_matches(spark: SparkSession, pattern: str) -> bool:
 
 # Resume from the run log --------------------------------------------------------
 
+# Message of a batch's started entry: when the table was last committed before it.
+TABLE_COMMIT = "table committed at "
 RESUME_COLUMNS = ("path", "batch", "rows", "previously_failed")
 
 
@@ -172,24 +176,36 @@ def files_to_load(archive: DataFrame, log: DataFrame, lines: DataFrame) -> DataF
 def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines: DataFrame,
                   target: str, log_path: str) -> DataFrame:
     """Load every listed file no earlier run loaded, batch by batch in letter
-    order, appending observations to ``target`` and log entries (started,
-    loaded or failed per file, finished) under a new run id to ``log_path``.
-
-    A second run right after reads its own log entries and loads nothing.
-    Returns the files this run loaded.
+    order, appending observations to ``target`` and log entries under a new run
+    id to ``log_path``: started for the batch and its files before the load,
+    loaded or failed per file and finished after it.
+
+    A second run right after reads its own log entries and loads nothing.  If a
+    run stops between a batch's write and its last log entries, the next run
+    sees from the table's latest commit that the write was completed, logs the
+    batch's files as loaded and does not load them again.  Nothing else may
+    write to ``target`` meanwhile.  Returns the files this run loaded.
     """
+    if path_exists(spark, log_path):
+        _log_completed_writes(spark, target, log_path)
     log_all = log.unionByName(read_log(spark, log_path)) if path_exists(spark, log_path) else log
     pending = materialize(report.with_position(
         files_to_load(archive, log_all, lines), order=("batch", "path")))
     run = log_all.agg(F.max("run_id").alias("r"), F.max("entry_id").alias("e")).first()
-    run_id, first_entry = (run["r"] or 0) + 1, (run["e"] or -1) + 1
+    run_id, first_entry = (run["r"] or 0) + 1, (-1 if run["e"] is None else run["e"]) + 1
     spans = pending.groupBy("batch").agg(F.min("position").alias("lo"),
                                          F.max("position").alias("hi")).collect()
     for k, span in enumerate(sorted(spans, key=lambda r: r["batch"])):
         batch = span["batch"]
-        # Entry ids: each earlier batch added a started and a finished entry.
-        base = first_entry + 2 * k
         batch_files = pending.where(F.col("batch") == batch).select("path", "position")
+        # Entry ids: two for each file and two for the batch, in the order written.
+        size = span["hi"] - span["lo"] + 1
+        base = first_entry + 2 * (span["lo"] - 1 + k)
+        place = F.col("position") - span["lo"]
+        started = f"{TABLE_COMMIT}{_last_commit(spark, target)}"
+        _write_log(spark, log_path, run_id, batch, [(base, None, "started", started)],
+                   batch_files.select((place + base + 1).alias("entry_id"), "path",
+                                      F.lit("started").alias("status"), F.lit(None).cast("string").alias("message")))
         try:
             batch_lines = lines.join(
                 batch_files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
@@ -197,21 +213,50 @@ def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines
             status, message = "loaded", None
         except Exception as exc:
             status, message = "failed", f"{type(exc).__name__}: {exc}".splitlines()[0]
-        edges = spark.createDataFrame(
-            [(base + span["lo"] - 1, batch, None, "started", None),
-             (base + span["hi"] + 1, batch, None, "finished", None)],
-            "entry_id long, batch string, path string, status string, message string")
-        files = batch_files.select(
-            (F.lit(base) + F.col("position")).cast("long").alias("entry_id"),
-            F.lit(batch).alias("batch"), "path", F.lit(status).alias("status"),
-            F.lit(message).cast("string").alias("message"))
-        (edges.unionByName(files)
-         .select("entry_id", F.lit(run_id).cast("long").alias("run_id"), "batch", "path",
-                 "status", "message", F.current_timestamp().alias("logged_at"))
-         .write.mode("append").parquet(log_path))
+        _write_log(spark, log_path, run_id, batch, [(base + 2 * size + 1, None, "finished", None)],
+                   batch_files.select((place + base + size + 1).alias("entry_id"), "path",
+                                      F.lit(status).alias("status"), F.lit(message).cast("string").alias("message")))
     return pending.select(*RESUME_COLUMNS)
 
 
+def _write_log(spark: SparkSession, log_path: str, run_id: int, batch: str, entries: list[tuple],
+               files: DataFrame) -> None:
+    own = spark.createDataFrame(entries, "entry_id long, path string, status string, message string")
+    (own.unionByName(files)
+     .select(F.col("entry_id").cast("long").alias("entry_id"), F.lit(run_id).cast("long").alias("run_id"),
+             F.lit(batch).alias("batch"), "path", "status", "message", F.current_timestamp().alias("logged_at"))
+     .write.mode("append").parquet(log_path))
+
+
+def _last_commit(spark: SparkSession, path: str) -> int:
+    """Time of the latest completed write to a table folder; 0 if none."""
+    mark = f"{path}/_SUCCESS"
+    if not path_exists(spark, mark):
+        return 0
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
+def _log_completed_writes(spark: SparkSession, target: str, log_path: str) -> None:
+    """Finish the log of a batch whose write was completed before a stop."""
+    log = read_log(spark, log_path)
+    finished = log.where("path is null and status = 'finished'").select("run_id", "batch")
+    open_ = (log.where(F.col("path").isNull() & F.col("message").startswith(TABLE_COMMIT))
+             .join(finished, ["run_id", "batch"], "left_anti")
+             .orderBy(F.desc("entry_id")).select("run_id", "batch", "message").first())
+    if open_ is None or open_["message"] == f"{TABLE_COMMIT}{_last_commit(spark, target)}":
+        return
+    last = log.agg(F.max("entry_id")).first()[0]
+    files = materialize(log.where((F.col("run_id") == open_["run_id"]) & (F.col("batch") == open_["batch"])
+                                  & F.col("path").isNotNull()))
+    first = files.agg(F.min("entry_id")).first()[0]
+    _write_log(spark, log_path, open_["run_id"], open_["batch"],
+               [(last + files.count() + 1, None, "finished", None)],
+               files.select((F.col("entry_id") - first + last + 1).alias("entry_id"), "path",
+                            F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("message")))
+
+
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(INGEST_RUNS).parquet(log_path)
 
@@ -261,11 +306,12 @@ def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> Dat
     """Merge lines into the station-day store: one row per station and day,
     the newest download (then the highest line) winning.
 
-    Each run writes a new version folder from the previous version's rows
-    and the incoming lines and returns it; merging the same lines again
-    gives the same rows.
+    Each run writes a new version folder from the latest complete version's
+    rows and the incoming lines and returns it; merging the same lines again
+    gives the same rows.  A version whose write was stopped is passed over.
     """
-    versions = _versions(spark, store_root)
+    all_versions = _versions(spark, store_root)
+    versions = [v for v in all_versions if path_exists(spark, f"{store_root}/v{v}/_SUCCESS")]
     incoming = merge.snapshot_lines(lines)
     if versions:
         stored = spark.read.parquet(f"{store_root}/v{versions[-1]}").select(
@@ -278,7 +324,7 @@ def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> Dat
         merged = (merged.join(carried, list(merge.MERGE_KEYS), "left")
                   .withColumn("revised", F.col("revised") | F.coalesce("_was_revised", F.lit(False)))
                   .drop("_was_revised"))
-    target = f"{store_root}/v{(versions[-1] + 1) if versions else 1}"
+    target = f"{store_root}/v{max(all_versions, default=0) + 1}"
     write_partitioned(merged, target, "country_code", mode="errorifexists")
     return read_partitioned(spark, target, merged.schema)
 
@@ -340,8 +386,9 @@ REPORT_PARTITIONS = ("year", "month")
 
 def build_report_store(spark: SparkSession, req: DataFrame, root: str) -> None:
     """Store requirement rows (by year) and the report they give (by year
-    and month), so later updates read and rewrite only their months."""
-    _append_requirement_months(req, f"{root}/requirement")
+    and month), so later updates read and rewrite only their months.  A
+    store already at ``root`` is replaced."""
+    _write_requirement_months(req, f"{root}/requirement", "overwrite")
     rep = report.monthly_report(_read_requirement_months(spark, f"{root}/requirement"),
                                 ordered=False)
     write_partitioned(rep, f"{root}/report", list(REPORT_PARTITIONS), mode="overwrite")
@@ -357,7 +404,7 @@ def update_report_store(spark: SparkSession, new_req: DataFrame, root: str) -> D
     new_req = materialize(new_req)
     touched = materialize(new_req.select(F.year("obs_date").alias("year"),
                                          F.month("obs_date").alias("month")).distinct())
-    _append_requirement_months(new_req, f"{root}/requirement")
+    _write_requirement_months(new_req, f"{root}/requirement", "append")
     months = [(r["year"], r["month"]) for r in touched.collect()]
     if months:
         stored = _read_requirement_months(spark, f"{root}/requirement")
@@ -379,14 +426,14 @@ def read_report_store(spark: SparkSession, root: str) -> DataFrame:
             .parquet(f"{root}/report").select(*REPORT.fieldNames()))
 
 
-def _append_requirement_months(req: DataFrame, path: str) -> None:
+def _write_requirement_months(req: DataFrame, path: str, mode: str) -> None:
     # Requirement rows are only read back by month, never rewritten, so
     # yearly folders suffice: a month filter prunes the year folder and is
     # pushed into the Parquet scan for the month.
     write_partitioned(req.select(*REQUIREMENT.fieldNames(),
                                  F.month("obs_date").alias("month"),
                                  F.year("obs_date").alias("year")),
-                      path, "year")
+                      path, "year", mode)
 
 
 def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
