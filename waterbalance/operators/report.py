@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterbalance.config import ROLLING_DAYS
-from waterbalance.operators.joins import broadcast_if_bounded
-from waterbalance.operators.rolling import monthly_rolling_report
+from waterbalance.operators.joins import broadcast_if_bounded, null_safe_condition
+from waterbalance.operators.rolling import monthly_rolling_report, with_calendar
 from waterbalance.session import materialize
 
 REPORT_VALUE = "rolling_average_irrigation_requirement"
@@ -91,3 +91,17 @@ def xy_series(report: DataFrame, country: str = "FR", month: int = 3) -> DataFra
     """x, y and series columns of a country-month scatter, not aggregated."""
     return filter_month(filter_country(report, country), month).select(
         F.col("year").alias("x"), F.col(REPORT_VALUE).alias("y"), F.col("name").alias("series"))
+
+
+def coverage_weighted(report: DataFrame, requirement: DataFrame) -> DataFrame:
+    """Per year, month and country: the mean of the report's values, each
+    name's weighted by the distinct days for which it has a requirement."""
+    keys = ("year", "month", "name", "country_code")
+    days = (with_calendar(requirement).where(F.col("irrigation_requirement").isNotNull())
+            .groupBy(*keys).agg(F.countDistinct("obs_date").alias("days")))
+    joined = report.alias("r").join(days.alias("d"), null_safe_condition("r", "d", keys), "left")
+    weight = F.coalesce("d.days", F.lit(0))
+    total = F.sum(weight)
+    return joined.groupBy("r.year", "r.month", "r.country_code").agg(
+        F.when(total > 0, F.sum(weight * F.col(REPORT_VALUE)) / total).alias("weighted_requirement"),
+        F.count_if(weight > 0).alias("names"), total.alias("name_days"))

@@ -19,7 +19,7 @@ from waterbalance.functions import (
     parse_iso_date, snapshot_date, to_inches, absolute_gap,
 )
 from waterbalance.operators import demand as demand_ops
-from waterbalance.operators import ingest, quality, report, requirement, rolling, trend
+from waterbalance.operators import ingest, quality, report, requirement, rolling, spells, trend
 from waterbalance.operators.merge import merge_snapshot_revisions as merge_revisions
 from waterbalance.plans import jobs
 from waterbalance.session import materialize, new_work_dir, stage
@@ -326,6 +326,24 @@ def monthly_report_merged(spark, data_dir):
     return report.monthly_report(stage(reqs, "merged_requirement"), ordered=False)
 
 
+def report_coverage_weighted(spark, data_dir):
+    """Monthly requirement per country, names weighted by the days they report."""
+    rows = staged_requirement(spark, data_dir)
+    return report.coverage_weighted(report.monthly_report(rows, ordered=False), rows)
+
+
+def trailing_deficit_alerts(spark, data_dir):
+    """Station-days whose trailing 31-day mean deficit exceeds four inches: the days an orchard
+    there would need irrigating."""
+    merged = merge_revisions(lines_table(spark, data_dir))
+    return spells.trailing_deficit_alerts(requirement.deficit_requirement(merged, demand(spark, data_dir)))
+
+
+def longest_dry_spells(spark, data_dir):
+    """Longest run of days without rain per station and year."""
+    return spells.longest_dry_spells(merge_revisions(lines_table(spark, data_dir)))
+
+
 # Trends -----------------------------------------------------------------------
 
 def _report_points(spark, data_dir) -> DataFrame:

@@ -487,3 +487,43 @@ SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(DISTINCT obs_date
 FROM obs
 WHERE station IS NOT NULL AND precipitation IS NOT NULL AND month(obs_date) BETWEEN 3 AND 11
 GROUP BY station, year(obs_date)"""
+
+REPORT_COVERAGE_WEIGHTED = f"""WITH {_OBS},
+{_DEMAND},
+{_requirement()},
+{_rolled()},
+report AS ({_REPORT_SELECT}),
+days AS (SELECT year, month, name, country_code,
+                count(DISTINCT obs_date) FILTER (WHERE irrigation_requirement IS NOT NULL) AS days
+         FROM rolled GROUP BY year, month, name, country_code)
+SELECT r.year, r.month, r.country_code,
+       CASE WHEN sum(d.days) > 0
+            THEN sum(d.days * r.rolling_average_irrigation_requirement) / sum(d.days) END AS weighted_requirement,
+       count(*) FILTER (WHERE d.days > 0) AS names, CAST(sum(d.days) AS BIGINT) AS name_days
+FROM report r JOIN days d ON r.year = d.year AND r.month = d.month
+  AND r.name IS NOT DISTINCT FROM d.name AND r.country_code IS NOT DISTINCT FROM d.country_code
+GROUP BY r.year, r.month, r.country_code"""
+
+TRAILING_DEFICIT_ALERTS = f"""{_MERGED},
+{_DEMAND},
+{_requirement(formula=_DEFICIT_FORMULA, source='merged')},
+daily AS (SELECT station, obs_date, name, country_code, avg(irrigation_requirement) AS deficit
+          FROM req GROUP BY ALL HAVING avg(irrigation_requirement) IS NOT NULL)
+SELECT a.station, a.obs_date, a.name, a.country_code, a.deficit,
+       avg(b.deficit) AS trailing_deficit, count(*) AS days_used
+FROM daily a JOIN daily b ON a.station = b.station AND b.obs_date BETWEEN a.obs_date - 30 AND a.obs_date
+GROUP BY ALL HAVING avg(b.deficit) > 4 + 1e-9"""
+
+LONGEST_DRY_SPELLS = f"""{_MERGED},
+dry AS (SELECT station, obs_date FROM merged WHERE precipitation = 0),
+firsts AS (SELECT * FROM dry d WHERE NOT EXISTS (
+             SELECT 1 FROM dry p WHERE p.station = d.station AND p.obs_date = d.obs_date - 1)),
+lasts AS (SELECT * FROM dry d WHERE NOT EXISTS (
+            SELECT 1 FROM dry n WHERE n.station = d.station AND n.obs_date = d.obs_date + 1)),
+spells AS (SELECT f.station, f.obs_date AS first_day, min(l.obs_date) AS last_day
+           FROM firsts f JOIN lasts l ON l.station = f.station AND l.obs_date >= f.obs_date
+           GROUP BY f.station, f.obs_date)
+SELECT station, CAST(year(first_day) AS INTEGER) AS year, first_day, last_day,
+       CAST(last_day - first_day + 1 AS BIGINT) AS days
+FROM spells
+QUALIFY row_number() OVER (PARTITION BY station, year(first_day) ORDER BY last_day - first_day DESC, first_day) = 1"""
