@@ -256,6 +256,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class, the one that named it, columns unchanged."""
-    kept = near_duplicates(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """One row of each class, with the id that names it, columns unchanged.
+    Rows without an id cannot be told apart and all stay."""
+    named = near_duplicates(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
+    kept = docs.where(F.col(id_col).isNotNull()).join(named, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.union(docs.where(F.col(id_col).isNull()))

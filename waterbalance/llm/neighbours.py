@@ -199,6 +199,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", v
     nearest first, ties to the smaller id; fewer than ``k`` if there are no
     more.  Vectors that are null, zero, of another length than most or hold a
     null, NaN or infinite component take no part, nor do rows without an id.
+    Repeated rows count once.
     """
     spark = vectors.sparkSession
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
@@ -210,7 +211,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id", v
     if not widths:
         return spark.createDataFrame([], out)
     width, total = widths[0]["width"], widths[0]["count"]
-    usable = usable.where(F.size("vector") == width)
+    usable = usable.where(F.size("vector") == width).dropDuplicates(["id", "vector"])
     chosen = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / total))
     sample = chosen.select("vector").toArrow()["vector"].combine_chunks()
     points = _matrix(sample, width) @ projection(width) if len(sample) else np.zeros((0, DIMENSIONS))
