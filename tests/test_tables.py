@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from waterbalance.operators import ingest, report, requirement
+from waterbalance import session
+from waterbalance.operators import ingest, quality, report, requirement
 from waterbalance.operators.demand import prepare_demand
 from waterbalance.plans import catalog, jobs
 from waterbalance.schemas import OBSERVATIONS
@@ -127,7 +128,6 @@ def test_incremental_report_keeps_untouched_months(spark, tmp_path):
 
 
 def test_quarantine_split(spark):
-    from waterbalance.operators import quality
     rows = [  # made-up lines with one problem each, and one clean line
         {"source_file": "f", "line_no": 2, "station": "A", "date": "2000-01-01", "name": "X, FR", "prcp": "1"},
         {"source_file": "f", "line_no": 3, "station": None, "date": "2000-01-01", "name": "X, FR", "prcp": "1"},
@@ -170,8 +170,52 @@ def test_merge_store_rerun_changes_nothing(spark, tmp_path):
     later = F.col("source_file").contains("snapshot=2019-11-18")
     stepwise = str(tmp_path / "stepwise")
     jobs.upsert_merged(spark, lines.where(~later), stepwise)
-    newest = sorted(tuple(r)[:6] for r in jobs.upsert_merged(spark, lines.where(later), stepwise).collect())
-    assert newest == [r[:6] for r in first]
+    newest = sorted(tuple(r) for r in jobs.upsert_merged(spark, lines.where(later), stepwise).collect())
+    assert newest == first
+
+
+def test_merge_in_parts_equals_one_merge(spark, tmp_path):
+    # Made-up downloads: the later one arrives in two parts, and its second part
+    # restores the rain value of the earlier one.
+    def line(snapshot, line_no, date, prcp):
+        return {"source_file": f"daily-summaries/snapshot={snapshot}/FR01.csv", "line_no": line_no,
+                "station": "FR01", "date": date, "name": "ALPHA, FR", "prcp": prcp}
+
+    parts = [[line("2019-01-01", 2, "2018-07-01", "5"), line("2019-01-01", 3, "2017-07-01", "1")],
+             [line("2019-06-01", 2, "2018-07-01", "7")],
+             [line("2019-06-01", 3, "2018-07-01", "5")]]
+    store = str(tmp_path / "parts")
+    for part in parts:
+        merged = jobs.upsert_merged(spark, lines_df(spark, part), store)
+    whole = jobs.upsert_merged(spark, lines_df(spark, sum(parts, [])), str(tmp_path / "whole"))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    assert [f for f in os.listdir(f"{store}/v3") if f.startswith("year=")] == ["year=2018"]
+
+
+def test_downloads_without_a_date_are_appended(spark, tmp_path):
+    lines = golden_lines(spark)
+    undated = lines.withColumn("source_file", F.lit("FR01.csv"))  # made-up path
+    assert jobs.append_downloads(spark, lines.unionByName(undated), str(tmp_path / "obs")).count() == 2 * lines.count()
+
+
+def test_quality_checks_copy_no_rows(spark):
+    lines = golden_lines(spark)
+    obs = ingest.parse_observations(lines)
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "Expand" not in plan(quality.station_catalog(obs))
+    assert plan(quality.station_day_conflicts(lines)).count("Exchange hashpartitioning") == 1
+
+
+def test_release_deletes_own_work_folders_only(spark, tmp_path):
+    kept = str(tmp_path / "kept")
+    jobs.write_observations(ingest.parse_observations(golden_lines(spark)), kept)
+    path = session.new_work_dir(spark, "released")
+    spark.range(3).write.parquet(path)
+    session.release_work(spark)
+    assert not session.path_exists(spark, path) and session.path_exists(spark, kept)
 
 
 def test_quarantine_job_routes_lines(spark, tmp_path):

@@ -7,7 +7,7 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waterbalance.config import KNOWN_OPTIONAL_HEADER_NAMES, NEEDED_HEADER_NAMES
@@ -30,38 +30,40 @@ def station_day_conflicts(lines: DataFrame) -> DataFrame:
                            parse_iso_date("date").alias("obs_date"),
                            parse_decimal("prcp").alias("precipitation"))
               .where(F.col("station").isNotNull() & F.col("obs_date").isNotNull()))
-    # Copies of a line are identical: collapse them on the compact typed
-    # columns (map-side first), then group the distinct lines by day.
-    obs = parsed.groupBy("station", "obs_date", "source_file", "line_no").agg(
-        F.first("precipitation").alias("precipitation"))
-    grouped = obs.groupBy("station", "obs_date").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("source_file").alias("files"),
-        F.array_sort(F.collect_set("precipitation")).alias("prcp_values"),
-        F.max(F.col("precipitation").isNull()).alias("_has_null"))
-    values = F.size("prcp_values")
-    return grouped.where(F.col("lines") >= 2).select(
-        "station", "obs_date", "lines", "files", "prcp_values",
-        ((values > 1) | (F.col("_has_null") & (values >= 1))).alias("conflict"))
+    # One shuffle: a station day has few distinct lines, collected map-side first.
+    grouped = parsed.groupBy("station", "obs_date").agg(
+        F.collect_set(F.struct("source_file", "line_no", "precipitation")).alias("found")).where(F.size("found") >= 2)
+    rain = F.array_distinct(F.col("found.precipitation"))
+    values = F.array_sort(F.array_compact(rain))
+    return grouped.select(
+        "station", "obs_date", F.size("found").cast("long").alias("lines"),
+        F.size(F.array_compact(F.array_distinct(F.col("found.source_file")))).cast("long").alias("files"),
+        values.alias("prcp_values"), (F.size(rain) > 1).alias("conflict"))
 
 
 def station_catalog(obs: DataFrame) -> DataFrame:
     """One row per station: span, days reported, rows, and its name and
-    country when they are unambiguous."""
-    grouped = obs.where(F.col("station").isNotNull()).groupBy("station").agg(
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-        F.count_distinct("obs_date").alias("days"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("name").alias("names"),
-        F.min("name").alias("_name"),
-        F.count_distinct("country_code").alias("_codes"),
-        F.min("country_code").alias("_code"))
-    return grouped.select(
-        "station",
-        F.when(F.col("names") == 1, F.col("_name")).alias("name"),
-        F.when(F.col("_codes") == 1, F.col("_code")).alias("country_code"),
-        "first_date", "last_date", "days", "rows", "names")
+    country when they are unambiguous.
+
+    Rows are first reduced to one per station, name and country, and to one per
+    station and day; no row is copied for the distinct counts.
+    """
+    known = obs.where(F.col("station").isNotNull())
+    named = known.groupBy("station", "name", "country_code").agg(
+        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
+        F.count(F.lit(1)).alias("rows"))
+    spans = named.groupBy("station").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.sum("rows").alias("rows"), F.collect_set("name").alias("names"),
+        F.collect_set("country_code").alias("codes"))
+    days = known.select("station", "obs_date").distinct().groupBy("station").agg(F.count("obs_date").alias("days"))
+
+    def only(values: str) -> Column:
+        return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+    return spans.join(days, "station").select(
+        "station", only("names").alias("name"), only("codes").alias("country_code"),
+        "first_date", "last_date", "days", "rows", F.size("names").cast("long").alias("names"))
 
 
 def station_name_collisions(obs: DataFrame) -> DataFrame:
@@ -94,12 +96,6 @@ def split_clean(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~problem).drop("reasons"), marked.where(problem)
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Lines with an unusable station, date, rain value or country."""
-    _, bad = split_clean(lines)
-    return bad.select(*LINE_ID, "reasons")
-
-
 def _header_names(header_line):
     return F.transform(F.split(header_line, ","),
                        lambda name: F.regexp_replace(name, r'^"|"$', ""))

@@ -440,11 +440,6 @@ def merge_snapshot_revisions(spark, data_dir):
     return jobs.upsert_merged(spark, lines_table(spark, data_dir), store).select(*MERGED_COLUMNS)
 
 
-def distinct_line_observations(spark, data_dir):
-    """One typed observation per distinct source line (copies collapsed)."""
-    return ingest.line_observations(lines_table(spark, data_dir))
-
-
 # Jobs that write tables ----------------------------------------------------------
 # Each writes under a fresh folder in the session's shared folder and returns
 # what it wrote, read back.

@@ -11,18 +11,20 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from waterbalance.config import DEFAULT_COUNTRIES
-from waterbalance.functions import prefix_batch, snapshot_date
+from waterbalance.config import DEFAULT_COUNTRIES, RAW_COLUMNS
+from waterbalance.functions import parse_iso_date, prefix_batch, snapshot_date
 from waterbalance.operators import ingest, merge, quality, report, requirement
 from waterbalance.operators.demand import prepare_demand
+from waterbalance.operators.joins import broadcast_if_bounded
 from waterbalance.schemas import (
     BATCH_STATUS, DEMAND, INGEST_RUNS, LINE_OBSERVATIONS, OBSERVATIONS, REPORT, REQUIREMENT,
 )
-from waterbalance.session import materialize, path_exists
+from waterbalance.session import materialize, new_work_dir, path_exists
+from waterbalance.sources.station_csv import BROADCAST_FILES
 from waterbalance.sources import (
     read_partitioned, read_report_csv, read_station_csv, write_csv_per_key, write_partitioned,
 )
@@ -61,15 +63,35 @@ def read_requirement(spark: SparkSession, path: str) -> DataFrame:
 
 def append_downloads(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Append each archive download as its own ingest batch, oldest first,
-    and read the table back as one: rows of both, nothing merged."""
-    downloads = [row[0] for row in lines.select(snapshot_date("source_file").alias("s"))
-                 .distinct().orderBy(F.col("s").asc_nulls_first()).collect()]
-    for download in downloads:
-        batch = lines.where(snapshot_date("source_file").eqNullSafe(F.lit(download)))
-        write_observations(ingest.parse_observations(batch), path)
+    and read the table back as one: rows of both, nothing merged.  Lines whose
+    file names no download date form the first batch."""
+    batches = _split_batches(lines, snapshot_date("source_file"))
+    for row in batches.select("batch").distinct().orderBy(F.col("batch").asc_nulls_first()).collect():
+        write_observations(ingest.parse_observations(_one_batch(batches, row["batch"])), path)
     return read_observations(spark, path)
 
 
+def _split_batches(lines: DataFrame, batch: Column) -> DataFrame:
+    """The columns that observations need, with their ``batch``, copied to a
+    folder per batch: the lines are scanned once, however many batches read
+    them.
+
+    If the copy fails, the lines themselves are returned, so each batch reads
+    its own and only the one with the fault fails.
+    """
+    marked = lines.select(*RAW_COLUMNS, batch.alias("batch"))
+    path = new_work_dir(lines.sparkSession, "batches")
+    try:
+        marked.write.partitionBy("batch").parquet(path)
+    except Exception:
+        return marked
+    return lines.sparkSession.read.schema(marked.schema).parquet(path)
+
+
+def _one_batch(batches: DataFrame, batch) -> DataFrame:
+    return batches.where(F.col("batch").eqNullSafe(F.lit(batch)))
+
+
 # Prefix batches ---------------------------------------------------------------
 
 def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFrame,
@@ -82,12 +104,10 @@ def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFr
     """
     listing = archive.select("path", prefix_batch("path").alias("batch"))
     files = listing.groupBy("batch").agg(F.count(F.lit(1)).alias("files"))
-    rows = (lines.select(prefix_batch("source_file").alias("batch"), "source_file")
-            .join(listing.select(F.col("path").alias("source_file")).distinct(),
-                  "source_file", "left_semi")
-            .groupBy("batch").agg(F.count(F.lit(1)).alias("rows")))
-    counts = {r["batch"]: (r["files"], r["rows"]) for r in materialize(
-        files.join(rows, "batch", "full_outer")).collect()}
+    listed = lines.join(listing.select(F.col("path").alias("source_file")).distinct(), "source_file", "left_semi")
+    batches = _split_batches(listed, prefix_batch("source_file"))
+    rows = batches.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"))
+    counts = {r["batch"]: (r["files"], r["rows"]) for r in files.join(rows, "batch", "full_outer").collect()}
     status = []
     for letter in letters:
         batch = f"{letter}*"
@@ -96,10 +116,7 @@ def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFr
         error = None
         if n_files:
             try:
-                batch_paths = listing.where(F.col("batch") == batch).select(
-                    F.col("path").alias("source_file"))
-                batch_lines = lines.join(batch_paths, "source_file", "left_semi")
-                write_observations(ingest.parse_observations(batch_lines), path)
+                write_observations(ingest.parse_observations(_one_batch(batches, batch)), path)
             except Exception as exc:
                 error = f"{type(exc).__name__}: {exc}".splitlines()[0]
         status.append((batch, int(n_files), int(n_rows), n_files == 0, error))
@@ -195,6 +212,8 @@ def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines
     run_id, first_entry = (run["r"] or 0) + 1, (-1 if run["e"] is None else run["e"]) + 1
     spans = pending.groupBy("batch").agg(F.min("position").alias("lo"),
                                          F.max("position").alias("hi")).collect()
+    waiting = lines.join(pending.select(F.col("path").alias("source_file")), "source_file", "left_semi")
+    batches = _split_batches(waiting, prefix_batch("source_file")) if spans else None
     for k, span in enumerate(sorted(spans, key=lambda r: r["batch"])):
         batch = span["batch"]
         batch_files = pending.where(F.col("batch") == batch).select("path", "position")
@@ -207,9 +226,7 @@ def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines
                    batch_files.select((place + base + 1).alias("entry_id"), "path",
                                       F.lit("started").alias("status"), F.lit(None).cast("string").alias("message")))
         try:
-            batch_lines = lines.join(
-                batch_files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
-            write_observations(ingest.parse_observations(batch_lines), target)
+            write_observations(ingest.parse_observations(_one_batch(batches, batch)), target)
             status, message = "loaded", None
         except Exception as exc:
             status, message = "failed", f"{type(exc).__name__}: {exc}".splitlines()[0]
@@ -268,11 +285,14 @@ def ingest_new_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
 
     Each (source_file, line_no) becomes exactly one row: copies collapse, and
     lines already in the table are skipped, so rerunning the job, or feeding
-    a file twice, leaves the table unchanged.
+    a file twice, leaves the table unchanged.  Only stored lines of the incoming
+    files are compared.
     """
     incoming = ingest.line_observations(lines)
     if path_exists(spark, path):
-        existing = read_partitioned(spark, path, LINE_OBSERVATIONS).select(*ingest.LINE_ID)
+        files = broadcast_if_bounded(materialize(lines.select("source_file").distinct()), BROADCAST_FILES)
+        existing = (read_partitioned(spark, path, LINE_OBSERVATIONS).select(*ingest.LINE_ID)
+                    .join(files, "source_file", "left_semi"))
         incoming = incoming.join(existing, list(ingest.LINE_ID), "left_anti")
     write_partitioned(incoming.select(*LINE_OBSERVATIONS.fieldNames()), path, "country_code")
     return read_partitioned(spark, path, LINE_OBSERVATIONS)
@@ -306,41 +326,52 @@ def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> Dat
     """Merge lines into the station-day store: one row per station and day,
     the newest download (then the highest line) winning.
 
-    Each run writes a new version folder from the latest complete version's
-    rows and the incoming lines and returns it; merging the same lines again
-    gives the same rows.  A version whose write was stopped is passed over.
+    Each run writes a version folder with the years its lines touch, made from
+    those years' stored days and the lines; the other years stay where earlier
+    versions put them.  The store keeps what each download said of a day, so
+    merging in parts, or the same lines again, gives the rows of one merge.  A
+    version whose write was stopped is passed over.  Replaced years stay on
+    disk for readers that have them open.
     """
-    all_versions = _versions(spark, store_root)
-    versions = [v for v in all_versions if path_exists(spark, f"{store_root}/v{v}/_SUCCESS")]
-    incoming = merge.snapshot_lines(lines)
-    if versions:
-        stored = spark.read.parquet(f"{store_root}/v{versions[-1]}").select(
-            *incoming.columns)
-        incoming = incoming.unionByName(stored)
-        carried = spark.read.parquet(f"{store_root}/v{versions[-1]}").select(
-            *merge.MERGE_KEYS, F.col("revised").alias("_was_revised"))
-    merged = merge.merge_parsed(incoming)
-    if versions:
-        merged = (merged.join(carried, list(merge.MERGE_KEYS), "left")
-                  .withColumn("revised", F.col("revised") | F.coalesce("_was_revised", F.lit(False)))
-                  .drop("_was_revised"))
-    target = f"{store_root}/v{max(all_versions, default=0) + 1}"
-    write_partitioned(merged, target, "country_code", mode="errorifexists")
-    return read_partitioned(spark, target, merged.schema)
+    incoming = merge.day_versions(merge.snapshot_lines(lines))
+    stored = _latest_years(spark, store_root)
+    if stored:
+        touched = lines.select(F.year(parse_iso_date("date")).alias("year")).distinct().collect()
+        folders = [stored[r["year"]] for r in touched if r["year"] in stored]
+        if folders:
+            incoming = merge.combine_versions(
+                incoming.unionByName(spark.read.schema(incoming.schema).parquet(*folders)))
+    schema = incoming.schema
+    target = f"{store_root}/v{max(_versions(spark, store_root), default=0) + 1}"
+    write_partitioned(incoming.withColumn("year", F.year("obs_date")), target, "year", mode="errorifexists")
+    folders = list(_latest_years(spark, store_root).values())
+    days = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return merge.merged_days(days)
+
+
+def _latest_years(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of each stored year in the latest complete version that has it."""
+    found = {}
+    for version in _versions(spark, root):
+        folder = f"{root}/v{version}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            for name in _folders(spark, folder):
+                if name.startswith("year="):
+                    found[int(name.removeprefix("year="))] = f"{folder}/{name}"
+    return found
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name[1:]) for name in _folders(spark, root) if name.startswith("v") and name[1:].isdigit())
+
+
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
     if not path_exists(spark, root):
         return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            found.append(int(name[1:]))
-    return sorted(found)
+    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
 
 
 # Whole batch ---------------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Declared schemas of every stored table; nothing is inferred at read time."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+    BooleanType, DateType, DoubleType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 
@@ -88,5 +88,3 @@ BATCH_STATUS = _struct(
     ("batch", StringType()), ("files", LongType()), ("rows", LongType()),
     ("empty", BooleanType()), ("error", StringType()),
 )
-
-STRING_ARRAY = ArrayType(StringType())

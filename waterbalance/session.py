@@ -78,9 +78,24 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+_work_dirs: list[str] = []  # handed out by this process
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the shared folder."""
-    return f"{shared_dir(spark)}/work/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/work/{label}-{uuid.uuid4().hex}"
+    _work_dirs.append(path)
+    return path
+
+
+def release_work(spark: SparkSession) -> None:
+    """Delete the work folders this process made: staged tables, and what jobs
+    over a tables folder wrote.  Call it once their results have been read or
+    written elsewhere; tables still read from those folders stop working."""
+    while _work_dirs:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_work_dirs[-1])
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _work_dirs.pop()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -112,16 +127,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 __all__ = [
     "RECOMMENDED_CONF", "build_session", "shared_dir", "new_work_dir",
-    "materialize", "path_exists", "local_path", "stage",
+    "materialize", "path_exists", "release_work", "stage",
 ]
