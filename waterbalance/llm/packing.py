@@ -150,4 +150,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     id, ``piece``, ``start``, ``length``, ``ids_crc32``, ``offset`` and
     ``sequence_id``."""
     cut = docs.select(F.col(id_col).alias("id"), F.explode(pieces(F.col(text_col), tokenizer_file, size)).alias("p"))
-    return pack(cut.select("id", "p.*"), size).withColumnRenamed("id", id_col)
+    # Written first, so that no task holds a worker for tokens and one for packing at once.
+    return pack(stage(cut.select("id", "p.*"), "pieces"), size).withColumnRenamed("id", id_col)
