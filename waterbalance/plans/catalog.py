@@ -19,8 +19,8 @@ from waterbalance.functions import (
     parse_iso_date, snapshot_date, to_inches, absolute_gap,
 )
 from waterbalance.operators import demand as demand_ops
-from waterbalance.operators import ingest, quality, report, requirement, rolling, spells, trend
-from waterbalance.operators.merge import merge_snapshot_revisions as merge_revisions
+from waterbalance.operators import gaps, ingest, quality, rain, report, requirement, rolling, spells, trend
+from waterbalance.operators.merge import located_days, merge_snapshot_revisions as merge_revisions
 from waterbalance.plans import jobs
 from waterbalance.session import materialize, new_work_dir, stage
 from waterbalance.sources import read_table
@@ -344,6 +344,23 @@ def longest_dry_spells(spark, data_dir):
     return spells.longest_dry_spells(merge_revisions(lines_table(spark, data_dir)))
 
 
+def half_month_water_balance(spark, data_dir):
+    """Irrigation plan: water each station lacked per half-month, all its rain set against the
+    crop's water use, and in the season so far."""
+    return rain.half_month_balance(merge_revisions(lines_table(spark, data_dir)), demand(spark, data_dir))
+
+
+def country_rain_anomaly(spark, data_dir):
+    """Monthly rain per country relative to what its stations normally get; below 1 is dry."""
+    return rain.rain_anomaly(merge_revisions(lines_table(spark, data_dir)))
+
+
+def fill_rain_gaps(spark, data_dir):
+    """Every station's daily rain without gaps: missing days come from the nearest station within
+    200 km that measured."""
+    return gaps.fill_rain_gaps(located_days(lines_table(spark, data_dir)))
+
+
 # Trends -----------------------------------------------------------------------
 
 def _report_points(spark, data_dir) -> DataFrame:
@@ -523,6 +540,15 @@ def export_reports(spark, data_dir):
     return jobs.read_exported_reports(spark, _exported(spark, data_dir))
 
 
+def export_chosen_countries(spark, data_dir, computed=("GM", "HU", "KS US", "UK"),
+                            exported=("GM", "KS US", "UK", "XX")):
+    """Monthly report over the ``computed`` countries, whose rows the month-to-date mean pools;
+    those of the ``exported`` ones are written as one CSV file per country and read back."""
+    root = new_work_dir(spark, "reports_csv")
+    jobs.export_reports(report_rows(spark, data_dir, countries=computed), root, countries=exported)
+    return jobs.read_exported_reports(spark, root)
+
+
 def sink_csv_per_key(spark, data_dir):
     """Monthly report written as one headered, sorted CSV file per country code, read back."""
     root = new_work_dir(spark, "csv_per_key")

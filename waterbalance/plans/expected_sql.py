@@ -527,3 +527,59 @@ SELECT station, CAST(year(first_day) AS INTEGER) AS year, first_day, last_day,
        CAST(last_day - first_day + 1 AS BIGINT) AS days
 FROM spells
 QUALIFY row_number() OVER (PARTITION BY station, year(first_day) ORDER BY last_day - first_day DESC, first_day) = 1"""
+
+HALF_MONTH_WATER_BALANCE = f"""{_MERGED},
+{_DEMAND},
+water AS (SELECT period_start, avg(water_use_inches) AS water_use_inches FROM demand
+          WHERE water_use_inches IS NOT NULL GROUP BY period_start),
+rain AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, {_key('obs_date')} AS period_start,
+                min(obs_date) AS first_day, count(*) AS measured_days, sum(precipitation) / 25.4 AS rain_inches
+         FROM merged WHERE precipitation IS NOT NULL AND country_code IN {_COUNTRIES} GROUP BY ALL),
+needed AS (SELECT *, CASE WHEN water_use_inches - rain_inches < 1e-9 THEN 0.0
+                          ELSE water_use_inches - rain_inches END AS irrigation_inches
+           FROM rain JOIN water USING (period_start))
+SELECT station, year, period_start, measured_days, rain_inches, water_use_inches, irrigation_inches,
+       (SELECT sum(e.irrigation_inches) FROM needed e
+        WHERE e.station = n.station AND e.year = n.year AND e.first_day <= n.first_day) AS season_to_date_inches
+FROM needed n"""
+
+COUNTRY_RAIN_ANOMALY = f"""{_MERGED},
+monthly AS (SELECT station, country_code, CAST(year(obs_date) AS INTEGER) AS year,
+                   CAST(month(obs_date) AS INTEGER) AS month, avg(precipitation) AS rain
+            FROM merged WHERE precipitation IS NOT NULL GROUP BY ALL),
+normals AS (SELECT station, country_code, month, avg(rain) AS normal
+            FROM monthly GROUP BY ALL HAVING count(DISTINCT year) > 1)
+SELECT m.country_code, m.year, m.month, count(*) AS stations, avg(m.rain) AS rain_mm, avg(n.normal) AS normal_mm,
+       CASE WHEN avg(n.normal) <> 0 THEN avg(m.rain) / avg(n.normal) END AS ratio
+FROM monthly m JOIN normals n ON m.station = n.station AND m.month = n.month
+  AND m.country_code IS NOT DISTINCT FROM n.country_code
+GROUP BY m.country_code, m.year, m.month"""
+
+FILL_RAIN_GAPS = f"""{_RANKED},
+positions AS (SELECT source_file, line_no, {_num('latitude')} AS lat, {_num('longitude')} AS lon FROM lines),
+days AS (SELECT r.station, r.obs_date, r.precipitation, p.lat, p.lon
+         FROM ranked r JOIN positions p USING (source_file, line_no) WHERE r.rk = 1),
+places AS (SELECT station, arg_max(lat, obs_date) AS lat, arg_max(lon, obs_date) AS lon FROM days
+           WHERE abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY station),
+pairs AS (SELECT a.station, b.station AS other, round(2 * 6371 * asin(sqrt(least(1,
+                   sin(radians(b.lat - a.lat) / 2) ** 2
+                   + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))), 3) AS km
+          FROM places a JOIN places b ON a.station <> b.station),
+calendar AS (SELECT station, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date
+             FROM days GROUP BY station),
+found AS (SELECT c.station, c.obs_date, first(o.precipitation ORDER BY p.km, o.station) AS precipitation,
+                 first(o.station ORDER BY p.km, o.station) AS filled_from, min(p.km) AS distance_km
+          FROM calendar c JOIN pairs p ON p.station = c.station AND p.km <= 200
+          JOIN days o ON o.station = p.other AND o.obs_date = c.obs_date AND o.precipitation IS NOT NULL
+          GROUP BY c.station, c.obs_date)
+SELECT c.station, c.obs_date, coalesce(d.precipitation, f.precipitation) AS precipitation,
+       CASE WHEN d.precipitation IS NULL THEN f.filled_from END AS filled_from,
+       CASE WHEN d.precipitation IS NULL THEN f.distance_km END AS distance_km
+FROM calendar c LEFT JOIN days d USING (station, obs_date) LEFT JOIN found f USING (station, obs_date)"""
+
+EXPORT_CHOSEN_COUNTRIES = f"""WITH {_OBS},
+{_DEMAND},
+{_requirement("('GM', 'HU', 'KS US', 'UK')")},
+{_rolled()}
+{_REPORT_SELECT}
+HAVING country_code IN ('GM', 'KS US', 'UK', 'XX')"""
