@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from waterbalance.plans import jobs
+from waterbalance.plans import archive, jobs
 from waterbalance.schemas import INGEST_RUNS, LINE_OBSERVATIONS, REQUIREMENT
 from waterbalance.sources import read_demand_csv, read_station_csv
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
+from waterbalance.streaming.live_report import read_live_report, report_arrivals
 from waterbalance.operators.demand import from_demand_csv, prepare_demand
 
 from tests.builders import GOLDEN_WATER_USE, golden_lines, water_use_df
@@ -48,10 +49,12 @@ def test_wide_files_quotes_and_blanks_in_paths(spark, tmp_path):
     extra = ",".join(f'"C{i}"' for i in range(73))
     (folder / "S 1.csv").write_text(
         f'{extra},"STATION","NAME","DATE","PRCP"\n' + "," * 73 + '"FR01","X ""Y"", FR","2000-07-01","5"\n')
+    long = "L" * 5000 + ", HU"  # longer than the parser's buffer
     (folder / "S2.csv").write_text(STANDARD)
+    (folder / "S3.csv").write_text(MOVED.replace("BETA, HU", long))
     rows = read_station_csv(spark, str(folder)).collect()
     assert sorted((r.station, r.name, r.prcp) for r in rows) == [
-        ("FR01", 'ALPHA, FR', "  2.5"), ("FR01", 'ALPHA, FR', "0"), ("FR01", 'X "Y", FR', "5")]
+        ("FR01", 'ALPHA, FR', "  2.5"), ("FR01", 'ALPHA, FR', "0"), ("FR01", 'X "Y", FR', "5"), ("HU01", long, "50.8")]
 
 
 def test_exported_names_keep_blanks_and_quotes(spark, tmp_path):
@@ -125,28 +128,66 @@ def test_stream_requirement_equals_batch(spark, tmp_path):
     assert got == expected
 
 
-def test_archive_batches_read_only_their_files(spark, tmp_path):
-    archive = tmp_path / "archive"
-    (archive / "snapshot=1").mkdir(parents=True)
-    (archive / "snapshot=2").mkdir(parents=True)
-    (archive / "snapshot=1" / "FR01.csv").write_text(STANDARD)
-    (archive / "snapshot=2" / "FR02.csv").write_text(STANDARD.replace("FR01", "FR02"))
-    (archive / "snapshot=1" / "HU01.csv").write_text(MOVED)
-    (archive / "snapshot=1" / "NL01.csv").write_text(HEADER_ONLY)
+def test_archive_loads_each_file_once(spark, tmp_path, monkeypatch):
+    root, target = tmp_path / "archive", str(tmp_path / "table")
+    (root / "snapshot=1").mkdir(parents=True)
+    (root / "snapshot=2 b+c").mkdir(parents=True)
+    (root / "snapshot=1" / "FR01.csv").write_text(STANDARD + STANDARD.splitlines()[1] + "\n")  # a repeated line
+    (root / "snapshot=2 b+c" / "FR 02.csv").write_text(STANDARD.replace("FR01", "FR02"))
+    (root / "snapshot=1" / "HU01.csv").write_text(MOVED)
+    (root / "snapshot=1" / "NL01.csv").write_text(HEADER_ONLY)
+    (root / "snapshot=1" / "PL01.csv").write_text("")
     # Made-up broken file: not the compressed data its name promises.
-    (archive / "snapshot=2" / "ZZ01.csv.gz").write_text("broken")
-    (archive / "snapshot=2" / "9X01.csv").write_text(STANDARD.replace("FR01", "9X01"))
-    target = str(tmp_path / "obs")
-    status = {r.batch: r for r in jobs.ingest_archive_batches(spark, str(archive), target).collect()}
-    assert len(status) == 27 and sum(r.rows for r in status.values()) == 7
-    assert (status["F*"].files, status["F*"].rows, status["F*"].error) == (2, 4, None)
-    assert (status["H*"].files, status["H*"].rows) == (1, 1)
-    assert status["N*"].rows == 0 and status["N*"].error is None
-    assert status["Z*"].error is not None and status["Z*"].rows == 0
-    assert status["A*"].empty and not status["F*"].empty
-    back = jobs.read_observations(spark, target).collect()
-    assert sorted((r.station, r.country_code) for r in back) == [
-        ("9X01", "FR"), ("9X01", "FR"), ("FR01", "FR"), ("FR01", "FR"), ("FR02", "FR"), ("FR02", "FR"), ("HU01", "HU")]
+    (root / "snapshot=1" / "ZZ01.csv.gz").write_text("broken")
+    (root / "snapshot=1" / "9X01.csv").write_text(STANDARD.replace("FR01", "9X01"))
+
+    written, log = archive.write_partitioned, archive._log
+
+    def stop_in_the_second_batch(rows, path, *args, **options):
+        if "HU01" in str(rows.select("source_file").collect()):
+            rows.write.parquet(path + "/country_code=HU")  # left behind by the stopped write
+            raise KeyboardInterrupt
+        written(rows, path, *args, **options)
+
+    def stop_before_the_end(files, target, load, status, message=None):
+        if status != "started":
+            raise KeyboardInterrupt
+        log(files, target, load, status, message)
+
+    for name, stop in {"write_partitioned": stop_in_the_second_batch, "_log": stop_before_the_end}.items():
+        monkeypatch.setattr(archive, name, stop)
+        with pytest.raises(KeyboardInterrupt):
+            archive.ingest_station_archive(spark, str(root), target)
+        monkeypatch.undo()
+    for _ in range(2):  # the second run adds nothing
+        rows = archive.ingest_station_archive(spark, str(root), target).collect()
+        assert sorted((r.source_file, r.station, r.country_code) for r in rows) == [
+            ("snapshot=1/9X01.csv", "9X01", "FR"), ("snapshot=1/9X01.csv", "9X01", "FR"),
+            *[("snapshot=1/FR01.csv", "FR01", "FR")] * 3, ("snapshot=1/HU01.csv", "HU01", "HU"),
+            *[("snapshot=2 b+c/FR 02.csv", "FR02", "FR")] * 2]
+    last = {r.batch: r.status for r in archive.read_loads(spark, target).orderBy("logged_at").collect()}
+    assert last["Z*"] == "failed" and last["[^A-Z]*"] == last["N*"] == "loaded"
+
+
+def test_live_report_does_not_depend_on_arrival(spark, tmp_path):
+    # Made-up files: the later download re-issues July 1 without rain and July 2 with more.
+    old = STANDARD.replace("  2.5", "25.4")
+    new = STANDARD.replace('"ALPHA, FR","0"', '"ALPHA, FR",""').replace("  2.5", "50.8")
+    files = {"snapshot=2019-01-01/FR01.csv": old, "snapshot=2019-06-01/FR01.csv": new, "HU01.csv": MOVED,
+             "snapshot=2019-06-01/IT01.csv": MISSING, "snapshot=2019-06-01/NL01.csv": HEADER_ONLY}
+    demand = prepare_demand(water_use_df(spark, GOLDEN_WATER_USE))
+    reports = []
+    for name, order in {"a": [list(files)], "b": [[f] for f in sorted(files, reverse=True)]}.items():
+        source, root = tmp_path / f"in {name}", str(tmp_path / name)
+        source.mkdir()
+        for arrivals in order:
+            for file in arrivals:
+                (source / file).parent.mkdir(exist_ok=True)
+                (source / file).write_text(files[file])
+            report_arrivals(spark, str(source), root, demand, f"{root}/checkpoint")
+        reports.append(sorted(tuple(r) for r in read_live_report(spark, root).collect()))
+    # Needs: 2 in Hungary on July 1, then 2 in France on July 2.
+    assert reports[0] == reports[1] == [(2000, 7, "ALPHA, FR", "FR", 2.0), (2000, 7, "BETA, HU", "HU", 2.0)]
 
 
 def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):

@@ -445,9 +445,9 @@ def ingest_file_status(spark, data_dir):
 
 
 def country_partition_counts(spark, data_dir):
-    """Rows and distinct stations per country code (null as its own row), the counts each
-    country partition of the observations table holds."""
-    return quality.country_partition_counts(observations(spark, data_dir))
+    """Rows and distinct stations in each country partition of the observations table, as
+    written and read back (null as its own row)."""
+    return quality.country_partition_counts(ingest_observations(spark, data_dir))
 
 
 def merge_snapshot_revisions(spark, data_dir):

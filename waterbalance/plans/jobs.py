@@ -26,7 +26,7 @@ from waterbalance.schemas import (
 from waterbalance.session import materialize, new_work_dir, path_exists
 from waterbalance.sources.station_csv import BROADCAST_FILES
 from waterbalance.sources import (
-    read_partitioned, read_report_csv, read_station_csv, write_csv_per_key, write_partitioned,
+    read_partitioned, read_report_csv, write_csv_per_key, write_partitioned,
 )
 
 LETTERS = tuple(string.ascii_uppercase)
@@ -123,48 +123,6 @@ def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFr
     return spark.createDataFrame(status, BATCH_STATUS)
 
 
-def ingest_archive_batches(spark: SparkSession, archive_root: str, target: str,
-                           letters: Sequence[str] = LETTERS,
-                           folder_glob: str = "*") -> DataFrame:
-    """Ingest raw station CSV files under ``archive_root`` in file-name prefix
-    batches, reading only each batch's files.
-
-    Files are matched as ``<archive_root>/<folder_glob>/<letter>*`` (one
-    folder per download by default), so listing and reading a batch never
-    touches another batch's files.  Columns are taken by each file's own
-    header.  A batch that fails is recorded with its error and the next one
-    still runs.  Files whose names start with none of the letters form a last
-    batch.  Returns one status row per letter (``files`` counts the batch's
-    non-empty files), and one for that last batch if it has files.
-    """
-    status = []
-    folder = f"{archive_root.rstrip('/')}/{folder_glob}"
-    rest = f"[^{''.join(letters)}]*"
-    batches = [f"{letter}*" for letter in letters] + [rest] * _glob_matches(spark, f"{folder}/{rest}")
-    for batch in batches:
-        pattern = f"{folder}/{batch}"
-        files = rows = 0
-        error = None
-        try:
-            if _glob_matches(spark, pattern):
-                lines = materialize(read_station_csv(spark, pattern))
-                files = lines.select("source_file").distinct().count()
-                rows = lines.count()
-                write_observations(ingest.parse_observations(lines), target)
-        except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}".splitlines()[0]
-        status.append((batch, int(files), int(rows), files == 0 and error is None, error))
-    return spark.createDataFrame(status, BATCH_STATUS)
-
-
-def _glob_matches(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
-
-
 # Resume from the run log --------------------------------------------------------
 
 # Message of a batch's started entry: when the table was last committed before it.
@@ -334,7 +292,7 @@ def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> Dat
     disk for readers that have them open.
     """
     incoming = merge.day_versions(merge.snapshot_lines(lines))
-    stored = _latest_years(spark, store_root)
+    stored = latest_years(spark, store_root)
     if stored:
         touched = lines.select(F.year(parse_iso_date("date")).alias("year")).distinct().collect()
         folders = [stored[r["year"]] for r in touched if r["year"] in stored]
@@ -342,30 +300,30 @@ def upsert_merged(spark: SparkSession, lines: DataFrame, store_root: str) -> Dat
             incoming = merge.combine_versions(
                 incoming.unionByName(spark.read.schema(incoming.schema).parquet(*folders)))
     schema = incoming.schema
-    target = f"{store_root}/v{max(_versions(spark, store_root), default=0) + 1}"
+    target = f"{store_root}/v{max(versions(spark, store_root), default=0) + 1}"
     write_partitioned(incoming.withColumn("year", F.year("obs_date")), target, "year", mode="errorifexists")
-    folders = list(_latest_years(spark, store_root).values())
+    folders = list(latest_years(spark, store_root).values())
     days = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     return merge.merged_days(days)
 
 
-def _latest_years(spark: SparkSession, root: str) -> dict[int, str]:
+def latest_years(spark: SparkSession, root: str) -> dict[int, str]:
     """Folder of each stored year in the latest complete version that has it."""
     found = {}
-    for version in _versions(spark, root):
+    for version in versions(spark, root):
         folder = f"{root}/v{version}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
-            for name in _folders(spark, folder):
+            for name in folder_names(spark, folder):
                 if name.startswith("year="):
                     found[int(name.removeprefix("year="))] = f"{folder}/{name}"
     return found
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(name[1:]) for name in _folders(spark, root) if name.startswith("v") and name[1:].isdigit())
+def versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name[1:]) for name in folder_names(spark, root) if name.startswith("v") and name[1:].isdigit())
 
 
-def _folders(spark: SparkSession, root: str) -> list[str]:
+def folder_names(spark: SparkSession, root: str) -> list[str]:
     """Names of the folders in a folder; none if it does not exist."""
     if not path_exists(spark, root):
         return []
@@ -475,8 +433,8 @@ def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = [
     "append_downloads", "build_report_store", "export_reports", "files_to_load",
-    "ingest_archive_batches", "ingest_with_quarantine", "upsert_merged", "ingest_new_lines", "ingest_prefix_batches", "raw_to_monthly_report",
+    "ingest_new_lines", "ingest_prefix_batches", "ingest_with_quarantine", "raw_to_monthly_report",
     "read_demand", "read_exported_reports", "read_log", "read_observations",
     "read_report_store", "read_requirement", "resume_ingest", "update_report_store",
-    "write_demand", "write_observations", "write_requirement",
+    "upsert_merged", "write_demand", "write_observations", "write_requirement",
 ]

@@ -88,3 +88,12 @@ BATCH_STATUS = _struct(
     ("batch", StringType()), ("files", LongType()), ("rows", LongType()),
     ("empty", BooleanType()), ("error", StringType()),
 )
+
+# Observations that keep the path of their file.
+FILE_OBSERVATIONS = _struct(("source_file", StringType()), *[(f.name, f.dataType) for f in OBSERVATIONS.fields])
+
+# Log of archive loads: each file of a load when it starts and when it ends.
+ARCHIVE_LOADS = _struct(
+    ("load", StringType()), ("batch", StringType()), ("path", StringType()),
+    ("status", StringType()), ("message", StringType()), ("logged_at", TimestampType()),
+)
