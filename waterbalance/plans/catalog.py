@@ -461,11 +461,10 @@ def merge_snapshot_revisions(spark, data_dir):
 # Each writes under a fresh folder in the session's shared folder and returns
 # what it wrote, read back.
 
-def sink_observations(spark, data_dir):
-    """Observations appended to a country-partitioned table, read back."""
-    path = new_work_dir(spark, "observations")
-    jobs.write_observations(observations(spark, data_dir), path)
-    return jobs.read_observations(spark, path)
+# The jobs that build these tables already write them.
+sink_observations = ingest_observations
+sink_demand = prepare_demand
+sink_requirement = irrigation_requirement
 
 
 def scan_partitioned_parquet(spark, data_dir):
@@ -476,20 +475,6 @@ def scan_partitioned_parquet(spark, data_dir):
     return jobs.read_observations(spark, path, DEFAULT_COUNTRIES)
 
 
-def sink_demand(spark, data_dir):
-    """Demand lookup appended to a table partitioned by period start, read back."""
-    path = new_work_dir(spark, "demand")
-    jobs.write_demand(demand(spark, data_dir), path)
-    return jobs.read_demand(spark, path)
-
-
-def sink_requirement(spark, data_dir):
-    """Daily requirement appended to a country-partitioned table, read back."""
-    path = new_work_dir(spark, "requirement")
-    jobs.write_requirement(requirement_rows(spark, data_dir), path)
-    return jobs.read_requirement(spark, path)
-
-
 def append_union(spark, data_dir):
     """Each archive download appended as its own batch to one table, read back as one: every
     row of both, nothing merged."""
