@@ -28,9 +28,9 @@ from waterbalance.session import stage
 SHINGLE = 5        # words
 THRESHOLD = 0.8    # Jaccard similarity of near duplicates
 HASHES = 64        # MinHash values of a text
-ROWS = 4           # of them in a band: a pair at the threshold is missed once in 4,500
+ROWS = 4           # of them in a band: a pair at the threshold is missed once in 4,600, pruning included
 STEP = 8           # compared before each pruning decision
-TOLERANCE = 0.001  # posterior probability below which a pair is dropped
+TOLERANCE = 1e-6   # posterior probability below which a pair is dropped
 BLOCK = 1024       # texts of a group that one task compares with as many others
 FEATURES = 4096    # n-grams counted at a time in exact verification
 
