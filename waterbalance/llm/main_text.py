@@ -4,7 +4,10 @@ A page becomes a tree of its block elements.  Every block has a density: its
 characters outside links per tag, lowered by its share of link text.  The
 article is the subtree whose blocks' densities sum to the most; the selection
 then widens to the enclosing blocks that stay at least as dense as the whole
-body, so an article split into sections is kept whole.
+body.
+
+Elements that never hold article text are left out.  A block whose name marks
+it as another part of the page is too, unless it holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -23,6 +26,13 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
 # Blocks that hold text rather than other blocks; an open paragraph ends where a block starts.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre caption figcaption summary".split())
 CLOSES_PARAGRAPH = BLOCKS | frozenset("aside dialog footer form header menu nav".split())
+# Elements whose end tag may be left out, and those whose start then ends them.
+ROWS = frozenset("tr tbody tfoot thead".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ENDED_BY = {tag: frozenset([tag]) for tag in TEXT_BLOCKS} | dict.fromkeys(HEADINGS, HEADINGS) | {
+    "p": CLOSES_PARAGRAPH, "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "td": ROWS | {"td", "th"}, "th": ROWS | {"td", "th"}, "tr": ROWS}
+IN_HEAD = frozenset("base basefont link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 SKIPPED = frozenset("""aside audio button canvas dialog footer form head header iframe menu nav noscript object
@@ -33,6 +43,7 @@ SKIPPED_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|footer|header"
     r"|menu|modal|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])")
+READER_COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|disqus|replies|respond)(?:$|[^a-z])")
 WHITE_SPACE = re.compile(r"\s+")
 
 
@@ -44,6 +55,8 @@ class Block:
     characters: int = 0
     linked: int = 0
     tags: int = 0
+    names: str = ""  # class and id, if they mark another part than the article
+    silent: bool = False  # never holds article text
 
     @property
     def blocks(self) -> list["Block"]:
@@ -58,37 +71,46 @@ class Block:
 
 
 class _TreeBuilder(HTMLParser):
-    """Builds the tree of blocks, leaving out the elements to skip."""
+    """Builds the tree of blocks, leaving out the elements that never hold
+    article text.  Left-out end tags are implied as browsers do."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.block = Block("html")
-        self.skipping: list[str] = []  # open elements inside a skipped one
+        self.open: list[tuple[str, Block | None]] = []  # blocks, and the elements directly inside an inline one
+        self.in_body = False
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
-        if self.skipping:
-            if tag not in VOID:
-                self.skipping.append(tag)
+        if tag == "html" or tag == "body" and self.in_body:
             return
+        if tag == "body":
+            self.in_body = True
+            self._close(0)
+        else:
+            self._close_ended(tag)
         names = dict(attrs)
-        if tag not in VOID and tag not in ("html", "body") and (
-                tag in SKIPPED or (names.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in names
-                or SKIPPED_NAMES.search(f"{names.get('class') or ''} {names.get('id') or ''}".lower())):
-            self._close_text(tag)
-            self.skipping.append(tag)
-        elif tag in BLOCKS:
-            self._close_text(tag)
-            block = Block(tag, self.block)
-            self.block.parts.append(block)
+        marks = f"{names.get('class') or ''} {names.get('id') or ''}".lower()
+        silent = marked = False
+        if tag not in VOID and tag != "body":
+            silent = tag in SKIPPED or (names.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in names
+            marked = SKIPPED_NAMES.search(marks) is not None
+        if tag in BLOCKS or silent or marked:
+            block = Block(tag, self.block, names=marks if marked else "", silent=silent or self.block.silent)
+            if not block.silent:
+                self.block.parts.append(block)
             if tag != "hr":
                 self.block = block
-            self.links = 0
-        else:
-            self.block.tags += 1
-            self.links += tag == "a"
-            if tag in ("br", "wbr", "img"):
-                self.block.parts.append(" " if tag != "wbr" else "")
+                self.open.append((tag, block))
+            if tag in BLOCKS:
+                self.links = 0
+            return
+        if tag not in VOID and self.block.tag not in CLOSES_PARAGRAPH:
+            self.open.append((tag, None))
+        self.block.tags += 1
+        self.links += tag == "a"
+        if tag in ("br", "wbr", "img"):
+            self.block.parts.append(" " if tag != "wbr" else "")
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -96,30 +118,46 @@ class _TreeBuilder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if self.skipping:
-            if tag in self.skipping:
-                while self.skipping.pop() != tag:
-                    pass
+        if tag in ("html", "body"):  # what follows still belongs to the body
             return
+        for at in range(len(self.open) - 1, -1, -1):
+            name, block = self.open[at]
+            if name == tag and block is not None:
+                self._close(at)
+                return
+            if name == tag:
+                del self.open[at]
+                break
+            if name in CLOSES_PARAGRAPH and tag not in CLOSES_PARAGRAPH and tag != "head":
+                break
         if tag == "a":
             self.links = max(self.links - 1, 0)
-        elif tag in BLOCKS:
-            block = self.block
-            while block is not None and block.tag != tag:
-                block = block.parent
-            if block is not None and block.parent is not None:
+
+    def _close(self, at):
+        """Close the open elements from the given place on."""
+        for tag, block in reversed(self.open[at:]):
+            if block is not None:
                 self.block = block.parent
-                self.links = 0
+                self.links = 0 if tag in BLOCKS else self.links
+        del self.open[at:]
 
-    def _close_text(self, tag):
-        """Close a text block whose end tag was left out: a paragraph ends where
-        a block starts, a list item or table cell where the next one does."""
-        if self.block.parent is not None and self.block.tag in TEXT_BLOCKS and (
-                self.block.tag == tag or self.block.tag == "p" and tag in CLOSES_PARAGRAPH):
-            self.block = self.block.parent
+    def _close_ended(self, tag):
+        """Close the elements whose end the start of ``tag`` implies."""
+        while True:
+            at = len(self.open) - 1
+            while at >= 0 and self.open[at][0] not in CLOSES_PARAGRAPH and self.open[at][0] != "head":
+                at -= 1
+            if at < 0:
+                return
+            last = self.open[at][0]
+            if not (tag in ENDED_BY.get(last, ()) or last == "head" and at == len(self.open) - 1 and tag not in IN_HEAD):
+                return
+            self._close(at)
 
     def handle_data(self, data):
-        if self.skipping:
+        if self.block.tag == "head" and data.strip():
+            self._close_ended("")
+        if self.block.silent:
             return
         self.block.parts.append(data)
         count = len(WHITE_SPACE.sub("", data))
@@ -127,15 +165,42 @@ class _TreeBuilder(HTMLParser):
         self.block.linked += count if self.links else 0
 
 
-def _add_up(root: Block) -> list[Block]:
-    """Total characters, link characters and tags of every subtree; returns
-    the blocks, children before parents."""
+def _children_first(root: Block) -> list[Block]:
     order, todo = [], [root]
     while todo:
         block = todo.pop()
         order.append(block)
         todo.extend(block.blocks)
     order.reverse()
+    return order
+
+
+def drop_marked(root: Block) -> None:
+    """Take out the blocks named as other parts of the page.  One that holds
+    most of the page's text is a wrapper and stays; reader comments may be
+    longer than the article, so they stay only around the page's title."""
+    order = _children_first(root)
+    if not any(block.names for block in order):
+        return
+    size: dict[int, int] = {}
+    titled: set[int] = set()
+    for block in order:
+        size[id(block)] = block.characters + sum(size[id(b)] for b in block.blocks)
+        if block.tag in ("h1", "main") or any(id(b) in titled for b in block.blocks):
+            titled.add(id(block))
+
+    def stays(block: Block) -> bool:
+        return not block.names or 2 * size[id(block)] > size[id(root)] and (
+            id(block) in titled or not READER_COMMENTS.search(block.names))
+
+    for block in order:
+        block.parts = [p for p in block.parts if not isinstance(p, Block) or stays(p)]
+
+
+def _add_up(root: Block) -> list[Block]:
+    """Total characters, link characters and tags of every subtree; returns
+    the blocks, children before parents."""
+    order = _children_first(root)
     for block in order:
         for child in block.blocks:
             block.characters += child.characters
@@ -163,18 +228,20 @@ def select_article(root: Block) -> Block:
 
 def text_lines(block: Block) -> list[str]:
     """The block's texts in page order, white space made single blanks."""
-    lines, run, todo = [], [], [iter(block.parts)]
+    lines, run, todo = [], [], [(block, iter(block.parts))]
     while todo:
-        part = next(todo[-1], None)
+        part = next(todo[-1][1], None)
         if isinstance(part, str):
             run.append(part)
             continue
-        lines.append(" ".join("".join(run).split()))
-        run = []
         if part is None:
-            todo.pop()
+            part = todo.pop()[0]
         else:
-            todo.append(iter(part.parts))
+            todo.append((part, iter(part.parts)))
+        if part.tag in CLOSES_PARAGRAPH:
+            lines.append(" ".join("".join(run).split()))
+            run = []
+    lines.append(" ".join("".join(run).split()))
     return [line for line in lines if line]
 
 
@@ -185,6 +252,7 @@ def main_text(html: str | None) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    drop_marked(builder.root)
     return "\n".join(text_lines(select_article(builder.root)))
 
 
