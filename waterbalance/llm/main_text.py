@@ -4,7 +4,8 @@ A page becomes a tree of its block elements.  Every block has a density: its
 characters outside links per tag, lowered by its share of link text.  The
 article is the subtree whose blocks' densities sum to the most; the selection
 then widens to the enclosing blocks that stay at least as dense as the whole
-body.
+body, and to the subtrees beside them that are as dense as the least dense block
+around the article, so an article split into sections is kept whole.
 
 Elements that never hold article text are left out.  A block whose name marks
 it as another part of the page is too, unless it holds most of the page's text.
@@ -209,21 +210,44 @@ def _add_up(root: Block) -> list[Block]:
     return order
 
 
-def select_article(root: Block) -> Block:
-    """The subtree that holds the article."""
+def select_article(root: Block) -> list[Block]:
+    """The subtrees that hold the article, in page order."""
     order = _add_up(root)
     containers = [b for b in order if b.tag not in TEXT_BLOCKS]
     sums = {id(b): sum(c.density() for c in b.blocks) for b in containers}
     best = max(containers, key=lambda b: sums[id(b)])
     if not sums[id(best)]:
-        return root
+        return [root]
     body = next((b for b in order if b.tag == "body"), root)
     threshold, block = body.density(), best
     while block.parent is not None and block is not body:
         block = block.parent
         if block is not body and block is not root and block.density() >= threshold:
             best = block
-    return best
+    return _with_siblings(best, body)
+
+
+def _with_siblings(best: Block, body: Block) -> list[Block]:
+    """``best`` and the subtrees beside it and beside the blocks around it that
+    are dense enough, each with the headings right before it."""
+    path = [best]
+    while path[-1] is not body and path[-1].parent is not None:
+        path.append(path[-1].parent)
+    threshold = min(block.density() for block in path)
+    chosen = [best]
+    for inner, outer in zip(path, path[1:]):
+        row: list[Block] = []
+        headings: list[Block] = []
+        for block in outer.blocks:
+            if block is inner or block.characters and block.density() >= threshold:
+                row += headings + (chosen if block is inner else [block])
+                headings = []
+            elif block.tag in HEADINGS:
+                headings.append(block)
+            else:
+                headings = []
+        chosen = row
+    return chosen
 
 
 def text_lines(block: Block) -> list[str]:
@@ -253,7 +277,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     drop_marked(builder.root)
-    return "\n".join(text_lines(select_article(builder.root)))
+    return "\n".join(line for block in select_article(builder.root) for line in text_lines(block))
 
 
 @F.arrow_udf(T.StringType())
