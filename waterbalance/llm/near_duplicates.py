@@ -256,8 +256,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class, with the id that names it, columns unchanged.
+    """One row of each class of texts, the one with the smallest id, columns
+    unchanged.  Different texts that share an id are compared like any others.
     Rows without an id cannot be told apart and all stay."""
-    named = near_duplicates(docs, id_col, text_col).where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    kept = docs.where(F.col(id_col).isNotNull()).join(named, id_col, "left_semi").dropDuplicates([id_col])
+    numbered = docs.where(F.col(id_col).isNotNull()).select(
+        F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("number"), F.col(id_col).alias("id"),
+        F.col(text_col).alias("text"))
+    classes = near_duplicates(numbered, "number", "text").select("number", "class_id").distinct()
+    first = numbered.select("number", "id").join(classes, "number").groupBy("class_id").agg(
+        F.min(F.struct("id", "number"))["number"].alias("number")).select("number")
+    kept = numbered.select("number", "row").join(first, "number", "left_semi").dropDuplicates(["number"]).select("row.*")
     return kept.union(docs.where(F.col(id_col).isNull()))
