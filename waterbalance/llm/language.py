@@ -162,6 +162,10 @@ def languages(text: Column | str, model: LanguageModel, spark) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows whose text has an identified language, columns unchanged."""
+    """The rows whose text has an identified language, columns unchanged.  A
+    model without languages identifies none: then every text with a letter
+    stays."""
+    if not model.names:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), languages(F.col(text_col), model, docs.sparkSession).alias("l"))
     return found.where(F.col("l.lang") != UNDETERMINED).select("row.*")
