@@ -4,8 +4,8 @@ Known forms are matched by patterns.  Beyond them, every long run of key-like
 characters is read with a sliding window.  The window keeps a count of each
 character, so moving it by one character updates the Shannon entropy in
 constant time; where the entropy exceeds the limit of the run's character
-class, the covered characters are reported, unless an allow-list pattern
-explains them.
+class, the covered characters are reported.  Known forms and allow-listed
+strings are cut out of a run first, and each part left is read on its own.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-KEY_LIKE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20  # characters of a key
+KEY_LIKE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
 # Character class, window length, and bits per character above which a window
-# is too random: natural words stay well below, generated keys above.
+# is too random: natural words stay well below, generated keys above.  A part
+# shorter than the window is one window, its limit lowered in proportion to the
+# most bits that so few characters can have.
 CLASSES = (
     (re.compile(r"[0-9a-fA-F]+"), 20, 3.0),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.0),
@@ -70,6 +73,16 @@ def random_ranges(text: str, window: int, limit: float) -> list[tuple[int, int]]
     return ranges
 
 
+def parts_left(start: int, end: int, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts of a range outside the taken ranges that can hold a key."""
+    parts = []
+    for a, b in sorted(taken):
+        if b > start and a < end:
+            parts.append((start, a))
+            start = b
+    return [(a, b) for a, b in [*parts, (start, end)] if b - a >= SHORTEST]
+
+
 def find_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of every secret, in order."""
     found = []
@@ -80,17 +93,23 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     runs = [m.span() for m in KEY_LIKE.finditer(text)]
     if any(end - start >= 32 for start, end in runs):
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = [(a, b) for a, _, b in found]
     for start, end in runs:
         run = text[start:end]
-        if not any(c.isdigit() for c in run) or run.isdigit() or any(a.search(run) for a in ALLOWED):
+        if not any(c.isdigit() for c in run) or run.isdigit():
             continue
+        taken = [(a, b) for a, b in known if a < end and b > start]
+        taken += [(start + m.start(), start + m.end()) for allowed in ALLOWED for m in allowed.finditer(run)]
         for characters, window, limit in CLASSES:
-            spans = [(start + part.start() + a, start + part.start() + b) for part in characters.finditer(run)
-                     for a, b in random_ranges(part[0], window, limit)]
-            spans = [s for s in spans if not any(s[0] < e and b < s[1] for b, _, e in known)]
+            spans = []
+            for a, b in parts_left(start, end, taken):
+                for part in characters.finditer(text, a, b):
+                    size = min(window, len(part[0]))
+                    if size >= SHORTEST:
+                        spans += [(part.start() + x, part.start() + y) for x, y in
+                                  random_ranges(part[0], size, limit * log2(size) / log2(window))]
             found += [(a, 3, b) for a, b in spans]
-            known += [(a, 3, b) for a, b in spans]
+            taken += spans
     return sorted(found)
 
 
