@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterbalance.llm import (
-    contamination, language, licenses, main_text, near_duplicates, neighbours, packing, quality, repeats, secrets)
+    contamination, language, licenses, main_text, near_duplicates, neighbours, packed_signatures, packing,
+    quality, repeats, secrets)
 from waterbalance.sources.tables import table_path
 
 
@@ -114,3 +115,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every license notice in every document."""
     return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Component of every document under near-duplicate links on word pairs."""
+    return packed_signatures.duplicate_components(read_table(spark, sf_dir, "documents"))
