@@ -39,10 +39,11 @@ def gram_codes(part: W.Words) -> tuple[np.ndarray, np.ndarray]:
     of a word.  N-grams end with the word."""
     mapped = _LETTERS[part.data].astype(np.uint32)
     inside = mapped != 0
-    padded = np.concatenate([[0], mapped, [0] * GRAM]).astype(np.uint32)
-    code, open_ = (padded[:-GRAM - 1] << np.uint32(8)) | mapped, inside.copy()
-    for i in range(1, GRAM - 1):
-        following = padded[1 + i:1 + i + len(mapped)]
+    before = np.append(np.zeros(1, np.uint32), mapped)[:-1]
+    before[part.text_start[:-1][np.diff(part.text_start) > 0]] = 0
+    code, open_ = (before << np.uint32(8)) | mapped, inside.copy()
+    for following in part.following(GRAM - 2):
+        following = _LETTERS[following].astype(np.uint32) * (following != 0)
         open_ &= following != 0
         code = (code << np.uint32(8)) | np.where(open_, following, np.uint32(0))
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16), inside

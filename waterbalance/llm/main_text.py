@@ -177,25 +177,35 @@ def _children_first(root: Block) -> list[Block]:
 
 
 def drop_marked(root: Block) -> None:
-    """Take out the blocks named as other parts of the page.  One that holds
-    most of the page's text is a wrapper and stays; reader comments may be
-    longer than the article, so they stay only around the page's title."""
+    """Take out the blocks named as other parts of the page, whatever their size.
+    One around the page's title is a wrapper and stays.  If no paragraph is left
+    outside such blocks, the one with the most text wraps the article; reader
+    comments never do."""
     order = _children_first(root)
     if not any(block.names for block in order):
         return
     size: dict[int, int] = {}
-    titled: set[int] = set()
+    kept: set[int] = set()
     for block in order:
         size[id(block)] = block.characters + sum(size[id(b)] for b in block.blocks)
-        if block.tag in ("h1", "main") or any(id(b) in titled for b in block.blocks):
-            titled.add(id(block))
-
-    def stays(block: Block) -> bool:
-        return not block.names or 2 * size[id(block)] > size[id(root)] and (
-            id(block) in titled or not READER_COMMENTS.search(block.names))
-
+        if block.tag in ("h1", "main") or any(id(b) in kept for b in block.blocks):
+            kept.add(id(block))
+    while True:
+        marked, written, todo = [], False, [root]
+        while todo:
+            block = todo.pop()
+            if block.names and id(block) not in kept:
+                marked.append(block)
+            else:
+                written = written or block.tag in TEXT_BLOCKS - HEADINGS and block.characters > block.linked
+                todo.extend(block.blocks)
+        wrappers = [block for block in marked if size[id(block)] and not READER_COMMENTS.search(block.names)]
+        if written or not wrappers:
+            break
+        kept.add(id(max(wrappers, key=lambda block: size[id(block)])))
+    gone = {id(block) for block in marked}
     for block in order:
-        block.parts = [p for p in block.parts if not isinstance(p, Block) or stays(p)]
+        block.parts = [p for p in block.parts if id(p) not in gone]
 
 
 def _add_up(root: Block) -> list[Block]:

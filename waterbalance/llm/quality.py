@@ -30,11 +30,11 @@ def features(part: W.Words) -> tuple[np.ndarray, np.ndarray]:
     half = np.uint64(BUCKETS // 2)
     word = (part.codes % (half - np.uint64(1))).astype(np.int64)
     # A word that repeats the one before it is the same feature for all words.
-    word[1:][part.codes[1:] == part.codes[:-1]] = half - np.uint64(1)
-    data = part.data.astype(np.uint32)
-    code = data.copy()
-    for i in range(1, GRAM):
-        code[:-i] = (code[:-i] << np.uint32(8)) ^ data[i:]
+    repeats = np.flatnonzero(part.codes[1:] == part.codes[:-1]) + 1
+    word[repeats[~np.isin(repeats, part.first)]] = half - np.uint64(1)
+    code = part.data.astype(np.uint32)
+    for following in part.following(GRAM - 1):
+        code = (code << np.uint32(8)) ^ following
     gram = ((code * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.int64) % (BUCKETS // 2 - 1) + BUCKETS // 2
     sizes = np.diff(part.first) + np.diff(part.text_start) + 1
     first = np.concatenate([[0], np.cumsum(sizes)])

@@ -59,6 +59,13 @@ class Words:
     def texts(self) -> int:
         return len(self.first) - 1
 
+    def following(self, count: int) -> Iterator[np.ndarray]:
+        """For 1 to ``count``: the byte so many places after every byte, 0 beyond
+        the end of its text."""
+        left = np.repeat(self.text_start[1:], np.diff(self.text_start)) - np.arange(len(self.data))
+        for i in range(1, count + 1):
+            yield np.where(left > i, np.append(self.data[i:], np.zeros(min(i, len(self.data)), np.uint8)), 0).astype(np.uint32)
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(self.texts), np.diff(self.first))
 
