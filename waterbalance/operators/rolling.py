@@ -37,6 +37,14 @@ def month_to_date_table(rows: DataFrame, value: str = "irrigation_requirement",
     daily = (with_calendar(rows.where(F.col(date).isNotNull()), date)
              .groupBy(*keys, date)
              .agg(F.sum(value).alias("_sum"), F.count(value).alias("_count")))
+    return month_to_date_of_sums(daily, date, pool_keys, days)
+
+
+def month_to_date_of_sums(daily: DataFrame, date: str = "obs_date", pool_keys: Sequence[str] = (),
+                          days: int = ROLLING_DAYS) -> DataFrame:
+    """The same from the ``_sum`` and ``_count`` of the values of each pooling
+    key and date."""
+    keys = [*pool_keys, "year", "month"]
     frame = (Window.partitionBy(*keys)
              .orderBy(F.unix_date(F.col(date)))
              .rangeBetween(-days, 0))

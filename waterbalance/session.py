@@ -93,11 +93,16 @@ def release_work(spark: SparkSession) -> None:
     over a tables folder wrote.  Call it once their results have been read or
     written elsewhere; tables still read from those folders stop working."""
     while _work_dirs:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_work_dirs[-1])
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(spark, _work_dirs[-1])
         _work_dirs.pop()
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process made, on any file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
@@ -128,6 +133,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
-    "RECOMMENDED_CONF", "build_session", "shared_dir", "new_work_dir",
+    "RECOMMENDED_CONF", "build_session", "delete_folder", "shared_dir", "new_work_dir",
     "materialize", "path_exists", "release_work", "stage",
 ]
