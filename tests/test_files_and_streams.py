@@ -190,6 +190,22 @@ def test_live_report_does_not_depend_on_arrival(spark, tmp_path):
     assert reports[0] == reports[1] == [(2000, 7, "ALPHA, FR", "FR", 2.0), (2000, 7, "BETA, HU", "HU", 2.0)]
 
 
+def test_live_report_follows_corrections(spark, tmp_path):
+    """Made-up files: a later download takes the only rain value of a month
+    back, then one more gives it again; a file without changes writes nothing."""
+    demand = prepare_demand(water_use_df(spark, GOLDEN_WATER_USE))
+    source, root = tmp_path / "in", str(tmp_path / "live")
+    empty = STANDARD.replace('"ALPHA, FR","0"', '"ALPHA, FR",""').replace("  2.5", "")
+    sizes = []
+    for day, body in enumerate((STANDARD, empty, STANDARD, STANDARD), 1):
+        folder = source / f"snapshot=2019-01-0{day}"
+        folder.mkdir(parents=True)
+        (folder / "FR01.csv").write_text(body)
+        report_arrivals(spark, str(source), root, demand, f"{root}/checkpoint")
+        sizes.append(read_live_report(spark, root).count())
+    assert sizes == [1, 0, 1, 1]
+
+
 def test_demand_csv_keeps_blanks_and_nulls(spark, tmp_path):
     # Made-up water-use file: a leading blank inside quotes, an empty value,
     # a repeated row and a note row without a label.

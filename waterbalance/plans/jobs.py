@@ -24,12 +24,13 @@ from waterbalance.schemas import (
     BATCH_STATUS, DEMAND, INGEST_RUNS, LINE_OBSERVATIONS, OBSERVATIONS, REPORT, REQUIREMENT,
 )
 from waterbalance.session import materialize, new_work_dir, path_exists
-from waterbalance.sources.station_csv import BROADCAST_FILES
 from waterbalance.sources import (
     read_partitioned, read_report_csv, write_csv_per_key, write_partitioned,
 )
 
 LETTERS = tuple(string.ascii_uppercase)
+# Names of source files that a broadcast may hold (tens of MB).
+BROADCAST_FILES = 300_000
 
 
 # Observations ---------------------------------------------------------------
