@@ -83,12 +83,35 @@ def test_resume_after_a_stop_between_write_and_log(spark, tmp_path, monkeypatch)
         jobs.resume_ingest(spark, archive, log, lines, target, log_path)
     monkeypatch.setattr(jobs, "_write_log", written)
     jobs.resume_ingest(spark, archive, log, lines, target, log_path)
-    assert jobs.read_observations(spark, target).count() == lines.count()
+    assert jobs.read_loaded(spark, target).count() == lines.count()
     assert jobs.resume_ingest(spark, archive, log, lines, target, log_path).count() == 0
     entries = jobs.read_log(spark, log_path)
     assert entries.count() == entries.select("entry_id").distinct().count()
 
 
+def test_resume_after_a_stop_while_files_are_moved(spark, tmp_path, monkeypatch):
+    lines = golden_lines(spark)
+    archive = lines.select(F.col("source_file").alias("path")).distinct()
+    log = spark.createDataFrame([], INGEST_RUNS)
+    target, log_path = str(tmp_path / "obs"), str(tmp_path / "log")
+    written = jobs.write_observations
+
+    def stop_during_commit(obs, path, mode):
+        # Some files are in place, but the load was never marked as complete.
+        written(obs, path, mode)
+        os.remove(f"{path}/_SUCCESS")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(jobs, "write_observations", stop_during_commit)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.resume_ingest(spark, archive, log, lines, target, log_path)
+    monkeypatch.setattr(jobs, "write_observations", written)
+    assert jobs.read_loaded(spark, target).count() == 0
+    jobs.resume_ingest(spark, archive, log, lines, target, log_path)
+    assert jobs.read_loaded(spark, target).count() == lines.count()
+    assert jobs.resume_ingest(spark, archive, log, lines, target, log_path).count() == 0
+
+
 def test_merge_passes_over_a_stopped_version(spark, tmp_path):
     lines, store = golden_lines(spark), str(tmp_path / "store")
     first = sorted(map(str, jobs.upsert_merged(spark, lines, store).collect()))

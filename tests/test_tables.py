@@ -85,7 +85,7 @@ def test_resume_loads_each_file_once(spark, tmp_path):
     loaded = jobs.resume_ingest(spark, archive, log, lines, target, log_path)
     paths = {r.path for r in loaded.collect()}
     assert paths
-    written = jobs.read_observations(spark, target).count()
+    written = jobs.read_loaded(spark, target).count()
     assert written == lines.join(loaded.select(F.col("path").alias("source_file")),
                                  "source_file", "left_semi").count()
     entries = jobs.read_log(spark, log_path)
@@ -95,7 +95,7 @@ def test_resume_loads_each_file_once(spark, tmp_path):
     assert {"started", "finished"} <= statuses and statuses & {"loaded", "failed"}
     again = jobs.resume_ingest(spark, archive, log, lines, target, log_path)
     assert again.count() == 0
-    assert jobs.read_observations(spark, target).count() == written
+    assert jobs.read_loaded(spark, target).count() == written
 
 
 def test_prefix_batches_report_every_letter(spark, tmp_path):

@@ -9,6 +9,7 @@ duplicates rows; the rerun-safe and resume jobs exist to avoid that.
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,8 +127,8 @@ def ingest_prefix_batches(spark: SparkSession, archive: DataFrame, lines: DataFr
 
 # Resume from the run log --------------------------------------------------------
 
-# Message of a batch's started entry: when the table was last committed before it.
-TABLE_COMMIT = "table committed at "
+# Message of a batch's started entry: the load, a folder of the table, that it writes.
+LOAD = "load="
 RESUME_COLUMNS = ("path", "batch", "rows", "previously_failed")
 
 
@@ -152,18 +153,19 @@ def files_to_load(archive: DataFrame, log: DataFrame, lines: DataFrame) -> DataF
 def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines: DataFrame,
                   target: str, log_path: str) -> DataFrame:
     """Load every listed file no earlier run loaded, batch by batch in letter
-    order, appending observations to ``target`` and log entries under a new run
+    order, adding observations to ``target`` and log entries under a new run
     id to ``log_path``: started for the batch and its files before the load,
     loaded or failed per file and finished after it.
 
-    A second run right after reads its own log entries and loads nothing.  If a
-    run stops between a batch's write and its last log entries, the next run
-    sees from the table's latest commit that the write was completed, logs the
-    batch's files as loaded and does not load them again.  Nothing else may
-    write to ``target`` meanwhile.  Returns the files this run loaded.
+    Every batch is written as a load, a folder of its own, which counts once
+    Spark has marked it as complete; read them with ``read_loaded``.  If a run
+    stops after that and before its last log entries, the next one logs the
+    batch's files as loaded; if it stops earlier, even while files are moved into
+    place, the batch is loaded anew and what was left is never read.  Returns the
+    files this run loaded.
     """
     if path_exists(spark, log_path):
-        _log_completed_writes(spark, target, log_path)
+        _log_completed_load(spark, target, log_path)
     log_all = log.unionByName(read_log(spark, log_path)) if path_exists(spark, log_path) else log
     pending = materialize(report.with_position(
         files_to_load(archive, log_all, lines), order=("batch", "path")))
@@ -180,12 +182,12 @@ def resume_ingest(spark: SparkSession, archive: DataFrame, log: DataFrame, lines
         size = span["hi"] - span["lo"] + 1
         base = first_entry + 2 * (span["lo"] - 1 + k)
         place = F.col("position") - span["lo"]
-        started = f"{TABLE_COMMIT}{_last_commit(spark, target)}"
-        _write_log(spark, log_path, run_id, batch, [(base, None, "started", started)],
+        load = f"{LOAD}{uuid.uuid4().hex}"
+        _write_log(spark, log_path, run_id, batch, [(base, None, "started", load)],
                    batch_files.select((place + base + 1).alias("entry_id"), "path",
                                       F.lit("started").alias("status"), F.lit(None).cast("string").alias("message")))
         try:
-            write_observations(ingest.parse_observations(_one_batch(batches, batch)), target)
+            write_observations(ingest.parse_observations(_one_batch(batches, batch)), f"{target}/{load}", "errorifexists")
             status, message = "loaded", None
         except Exception as exc:
             status, message = "failed", f"{type(exc).__name__}: {exc}".splitlines()[0]
@@ -204,24 +206,27 @@ def _write_log(spark: SparkSession, log_path: str, run_id: int, batch: str, entr
      .write.mode("append").parquet(log_path))
 
 
-def _last_commit(spark: SparkSession, path: str) -> int:
-    """Time of the latest completed write to a table folder; 0 if none."""
-    mark = f"{path}/_SUCCESS"
-    if not path_exists(spark, mark):
-        return 0
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mark)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).getModificationTime()
+def _is_complete(spark: SparkSession, load: str) -> bool:
+    return path_exists(spark, f"{load}/_SUCCESS")
 
 
-def _log_completed_writes(spark: SparkSession, target: str, log_path: str) -> None:
-    """Finish the log of a batch whose write was completed before a stop."""
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """Observations of all complete loads."""
+    loads = [f"{target}/{name}" for name in folder_names(spark, target) if name.startswith(LOAD)]
+    loads = [load for load in loads if _is_complete(spark, load)]
+    if not loads:
+        return spark.createDataFrame([], OBSERVATIONS)
+    return spark.read.schema(OBSERVATIONS).option("basePath", target).parquet(*loads).select(*OBSERVATIONS.fieldNames())
+
+
+def _log_completed_load(spark: SparkSession, target: str, log_path: str) -> None:
+    """Finish the log of a batch whose load was completed before a stop."""
     log = read_log(spark, log_path)
     finished = log.where("path is null and status = 'finished'").select("run_id", "batch")
-    open_ = (log.where(F.col("path").isNull() & F.col("message").startswith(TABLE_COMMIT))
+    open_ = (log.where(F.col("path").isNull() & F.col("message").startswith(LOAD))
              .join(finished, ["run_id", "batch"], "left_anti")
              .orderBy(F.desc("entry_id")).select("run_id", "batch", "message").first())
-    if open_ is None or open_["message"] == f"{TABLE_COMMIT}{_last_commit(spark, target)}":
+    if open_ is None or not _is_complete(spark, f"{target}/{open_['message']}"):
         return
     last = log.agg(F.max("entry_id")).first()[0]
     files = materialize(log.where((F.col("run_id") == open_["run_id"]) & (F.col("batch") == open_["batch"])
@@ -435,7 +440,7 @@ def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "append_downloads", "build_report_store", "export_reports", "files_to_load",
     "ingest_new_lines", "ingest_prefix_batches", "ingest_with_quarantine", "raw_to_monthly_report",
-    "read_demand", "read_exported_reports", "read_log", "read_observations",
+    "read_demand", "read_exported_reports", "read_loaded", "read_log", "read_observations",
     "read_report_store", "read_requirement", "resume_ingest", "update_report_store",
     "upsert_merged", "write_demand", "write_observations", "write_requirement",
 ]
