@@ -54,11 +54,12 @@ def join_seasonal_demand(obs: DataFrame, demand: DataFrame) -> DataFrame:
 
 def irrigation_requirement(obs: DataFrame, demand: DataFrame,
                            countries: Sequence[str] | None = DEFAULT_COUNTRIES,
-                           mm_per_inch: float = MM_PER_INCH) -> DataFrame:
-    """Daily requirement |water use - rain in inches| of measured observations."""
+                           mm_per_inch: float = MM_PER_INCH, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily requirement |water use - rain in inches| of measured observations,
+    after the columns named in ``keep``."""
     measured = filter_measured(filter_countries(obs, countries))
     return attach_demand(measured, demand).select(
-        "station", "name", "country_code", "obs_date",
+        *keep, "station", "name", "country_code", "obs_date",
         absolute_gap("water_use_inches", "precipitation", mm_per_inch)
         .alias("irrigation_requirement"))
 

@@ -244,6 +244,18 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 # Rerun-safe ingest ------------------------------------------------------------
 
+def add_new_rows(rows: DataFrame, path: str) -> None:
+    """Append the ``rows`` (one for each source file and line, at most) whose
+    line the table at ``path`` doesn't hold yet.  A write that stopped halfway is
+    completed by doing it again."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        files = broadcast_if_bounded(materialize(rows.select("source_file").distinct()), BROADCAST_FILES)
+        held = spark.read.schema(rows.schema).parquet(path).select(*ingest.LINE_ID).join(files, "source_file", "left_semi")
+        rows = rows.join(held, list(ingest.LINE_ID), "left_anti")
+    write_partitioned(rows, path, "country_code")
+
+
 def ingest_new_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Upsert lines into a line-keyed observations table at ``path``.
 
@@ -252,13 +264,7 @@ def ingest_new_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
     a file twice, leaves the table unchanged.  Only stored lines of the incoming
     files are compared.
     """
-    incoming = ingest.line_observations(lines)
-    if path_exists(spark, path):
-        files = broadcast_if_bounded(materialize(lines.select("source_file").distinct()), BROADCAST_FILES)
-        existing = (read_partitioned(spark, path, LINE_OBSERVATIONS).select(*ingest.LINE_ID)
-                    .join(files, "source_file", "left_semi"))
-        incoming = incoming.join(existing, list(ingest.LINE_ID), "left_anti")
-    write_partitioned(incoming.select(*LINE_OBSERVATIONS.fieldNames()), path, "country_code")
+    add_new_rows(ingest.line_observations(lines), path)
     return read_partitioned(spark, path, LINE_OBSERVATIONS)
 
 
@@ -438,7 +444,7 @@ def _read_requirement_months(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "append_downloads", "build_report_store", "export_reports", "files_to_load",
+    "add_new_rows", "append_downloads", "build_report_store", "export_reports", "files_to_load",
     "ingest_new_lines", "ingest_prefix_batches", "ingest_with_quarantine", "raw_to_monthly_report",
     "read_demand", "read_exported_reports", "read_loaded", "read_log", "read_observations",
     "read_report_store", "read_requirement", "resume_ingest", "update_report_store",

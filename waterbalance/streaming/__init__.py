@@ -1,7 +1,7 @@
 """Continuous ingest of station lines with Structured Streaming."""
 
 from waterbalance.streaming.ingest import (
-    run_available, stream_line_observations, stream_requirement,
+    ingest_arrivals, read_stream_output, requirement_arrivals,
 )
 
-__all__ = ["run_available", "stream_line_observations", "stream_requirement"]
+__all__ = ["ingest_arrivals", "read_stream_output", "requirement_arrivals"]
