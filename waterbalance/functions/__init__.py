@@ -5,8 +5,8 @@ whole-stage code generation; none of them runs Python per row.
 """
 
 from waterbalance.functions.calendar import (
-    calendar_month, calendar_year, epoch_seconds, half_month_key,
-    half_month_start, month_abbr,
+    calendar_month, calendar_year, epoch_seconds, half_month_days,
+    half_month_key, half_month_start, month_abbr,
 )
 from waterbalance.functions.measures import (
     absolute_gap, deficit, round_half_away, shortest_decimal_text, to_inches,
@@ -21,8 +21,8 @@ from waterbalance.functions.parsing import (
 
 __all__ = [
     "absolute_gap", "calendar_month", "calendar_year", "country_from_name",
-    "deficit", "epoch_seconds", "file_name", "half_month_key",
-    "half_month_start", "is_bad_date", "is_bad_decimal", "month_abbr",
+    "deficit", "epoch_seconds", "file_name", "half_month_days",
+    "half_month_key", "half_month_start", "is_bad_date", "is_bad_decimal", "month_abbr",
     "parse_decimal", "parse_iso_date", "period_start_label", "prefix_batch",
     "round_half_away", "shortest_decimal_text", "snapshot_date", "to_inches",
     "trend_label",

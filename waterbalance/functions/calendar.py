@@ -30,6 +30,12 @@ def half_month_key(date) -> Column:
     return F.concat(month_abbr(column), F.lit(" "), half_month_start(column).cast("string"))
 
 
+def half_month_days(date) -> Column:
+    """Number of days of the half-month that holds the date."""
+    column = as_column(date)
+    return F.when(F.dayofmonth(column) <= 15, 15).otherwise(F.dayofmonth(F.last_day(column)) - 15)
+
+
 def calendar_year(date) -> Column:
     return F.year(as_column(date))
 

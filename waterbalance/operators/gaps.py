@@ -26,7 +26,7 @@ def distances(latitude: float, longitude: float, latitudes: np.ndarray, longitud
     return np.round(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1))), 3)
 
 
-def _cells(reach_km: float) -> tuple[Column, Column]:
+def search_cells(reach_km: float) -> tuple[Column, Column]:
     """The cell of a position, and all cells within reach of it: bands of
     latitude, each cut into columns."""
     angle = (reach_km + 0.001) / EARTH_RADIUS_KM
@@ -122,7 +122,7 @@ def fill_rain_gaps(days: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     empty = F.array().cast(series.schema["measured"].dataType)
     known = yearly.join(series.select("station", "year", "measured"), ["station", "year"], "left").withColumn(
         "measured", F.coalesce("measured", empty))
-    own, within = _cells(reach_km)
+    own, within = search_cells(reach_km)
     # Stations without a position only keep their own values, anywhere.
     alone = -1 - F.pmod(F.xxhash64("station"), F.lit(1_000))
     sent = (known.withColumn("own", F.when(F.col("latitude").isNull(), alone).otherwise(own))

@@ -19,7 +19,9 @@ from waterbalance.functions import (
     parse_iso_date, snapshot_date, to_inches, absolute_gap,
 )
 from waterbalance.operators import demand as demand_ops
-from waterbalance.operators import gaps, ingest, quality, rain, report, requirement, rolling, spells, trend
+from waterbalance.operators import (
+    drought, gaps, ingest, irrigation, quality, rain, record_breaks, report, requirement, rolling, spells, trend,
+)
 from waterbalance.operators.merge import located_days, merge_snapshot_revisions as merge_revisions
 from waterbalance.plans import jobs
 from waterbalance.session import materialize, new_work_dir, stage
@@ -361,6 +363,31 @@ def fill_rain_gaps(spark, data_dir):
     return gaps.fill_rain_gaps(located_days(lines_table(spark, data_dir)))
 
 
+def drought_events(spark, data_dir):
+    """Droughts followed through space and time: dry months of neighbouring stations joined into
+    events, with start, end, extent and severity."""
+    return drought.drought_events(located_days(lines_table(spark, data_dir)))
+
+
+def rain_record_breaks(spark, data_dir):
+    """Stations whose rain shifts against their neighbours' from some year on, as after a moved
+    gauge: such breaks fake a trend."""
+    return record_breaks.rain_record_breaks(located_days(lines_table(spark, data_dir)))
+
+
+def irrigation_schedule(spark, data_dir):
+    """Irrigation calendar: the days on which an orchard at each station is watered, and how much
+    it gets."""
+    days = stage(located_days(lines_table(spark, data_dir)), "located-days")
+    return irrigation.irrigation_schedule(days, demand(spark, data_dir))
+
+
+def irrigation_map(spark, data_dir):
+    """Irrigation need per half-month on a half-degree map, interpolated between stations."""
+    days = stage(located_days(lines_table(spark, data_dir)), "located-days")
+    return irrigation.irrigation_map(days, demand(spark, data_dir))
+
+
 # Trends -----------------------------------------------------------------------
 
 def _report_points(spark, data_dir) -> DataFrame:

@@ -555,27 +555,126 @@ FROM monthly m JOIN normals n ON m.station = n.station AND m.month = n.month
   AND m.country_code IS NOT DISTINCT FROM n.country_code
 GROUP BY m.country_code, m.year, m.month"""
 
-FILL_RAIN_GAPS = f"""{_RANKED},
+_KM = """round(2 * 6371 * asin(sqrt(least(1,
+                   sin(radians(b.lat - a.lat) / 2) ** 2
+                   + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))), 3)"""
+
+_LOCATED = f"""{_RANKED},
 positions AS (SELECT source_file, line_no, {_num('latitude')} AS lat, {_num('longitude')} AS lon FROM lines),
-days AS (SELECT r.station, r.obs_date, r.precipitation, p.lat, p.lon
+days AS (SELECT r.station, r.obs_date, r.precipitation, r.country_code, p.lat, p.lon
          FROM ranked r JOIN positions p USING (source_file, line_no) WHERE r.rk = 1),
 places AS (SELECT station, arg_max(lat, obs_date) AS lat, arg_max(lon, obs_date) AS lon FROM days
            WHERE abs(lat) <= 90 AND abs(lon) <= 180 GROUP BY station),
-pairs AS (SELECT a.station, b.station AS other, round(2 * 6371 * asin(sqrt(least(1,
-                   sin(radians(b.lat - a.lat) / 2) ** 2
-                   + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))), 3) AS km
-          FROM places a JOIN places b ON a.station <> b.station),
+pairs AS (SELECT a.station, b.station AS other, {_KM} AS km
+          FROM places a JOIN places b ON a.station <> b.station)"""
+
+_FILLED = f"""{_LOCATED},
 calendar AS (SELECT station, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date
              FROM days GROUP BY station),
 found AS (SELECT c.station, c.obs_date, first(o.precipitation ORDER BY p.km, o.station) AS precipitation,
                  first(o.station ORDER BY p.km, o.station) AS filled_from, min(p.km) AS distance_km
           FROM calendar c JOIN pairs p ON p.station = c.station AND p.km <= 200
           JOIN days o ON o.station = p.other AND o.obs_date = c.obs_date AND o.precipitation IS NOT NULL
-          GROUP BY c.station, c.obs_date)
+          GROUP BY c.station, c.obs_date),
+filled AS (
 SELECT c.station, c.obs_date, coalesce(d.precipitation, f.precipitation) AS precipitation,
        CASE WHEN d.precipitation IS NULL THEN f.filled_from END AS filled_from,
        CASE WHEN d.precipitation IS NULL THEN f.distance_km END AS distance_km
-FROM calendar c LEFT JOIN days d USING (station, obs_date) LEFT JOIN found f USING (station, obs_date)"""
+FROM calendar c LEFT JOIN days d USING (station, obs_date) LEFT JOIN found f USING (station, obs_date))"""
+
+FILL_RAIN_GAPS = f"""{_FILLED}
+SELECT * FROM filled"""
+
+RAIN_RECORD_BREAKS = f"""{_LOCATED},
+yearly AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, avg(precipitation) AS rain
+           FROM days GROUP BY ALL HAVING count(precipitation) >= 100),
+relative AS (SELECT y.station, y.year, y.rain / u.usual AS r
+             FROM yearly y JOIN (SELECT station, avg(rain) AS usual FROM yearly GROUP BY station) u USING (station)
+             WHERE u.usual > 0),
+apart AS (SELECT a.station, a.year, any_value(a.r) - avg(o.r) AS d
+          FROM relative a JOIN pairs p ON p.station = a.station AND p.km <= 200
+          JOIN relative o ON o.station = p.other AND o.year = a.year GROUP BY a.station, a.year),
+long AS (SELECT station, count(*) AS years, var_pop(d) * count(*) AS spread FROM apart GROUP BY station
+         HAVING count(*) >= 10 AND max(d) - min(d) > 0.001),
+split AS (SELECT l.station, l.years, l.spread, b.year AS break_year,
+                 var_pop(d.d) FILTER (d.year < b.year) * count(*) FILTER (d.year < b.year)
+                 + var_pop(d.d) FILTER (d.year >= b.year) * count(*) FILTER (d.year >= b.year) AS rest,
+                 avg(d.d) FILTER (d.year >= b.year) - avg(d.d) FILTER (d.year < b.year) AS shift
+          FROM long l JOIN apart b USING (station) JOIN apart d USING (station) GROUP BY ALL
+          HAVING count(*) FILTER (d.year < b.year) >= 3 AND count(*) FILTER (d.year >= b.year) >= 3)
+SELECT station, years, break_year, 1 - rest / spread AS explained, shift
+FROM (SELECT *, min(rest) OVER (PARTITION BY station) AS least FROM split) WHERE rest <= least + 1e-9
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY break_year) = 1"""
+
+DROUGHT_EVENTS = f"""{_LOCATED.replace("WITH ", "WITH RECURSIVE ", 1)},
+monthly AS (SELECT station, CAST(date_trunc('month', obs_date) AS DATE) AS month, avg(precipitation) AS rain
+            FROM days GROUP BY ALL HAVING count(precipitation) >= 20),
+dry AS (SELECT station, month, normal - rain AS shortfall, row_number() OVER (ORDER BY month, station) AS id
+        FROM (SELECT *, avg(rain) OVER (PARTITION BY station, month(month)) AS normal FROM monthly)
+        WHERE rain < normal / 2 - 1e-9),
+links AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b FROM dry a JOIN pairs p ON p.station = a.station AND p.km <= 200
+  JOIN dry b ON b.station = p.other AND b.month = a.month
+  UNION ALL SELECT a.id, b.id FROM dry a JOIN dry b ON a.station = b.station
+    AND (b.month = a.month + INTERVAL 1 MONTH OR a.month = b.month + INTERVAL 1 MONTH)),
+event(id, root) USING KEY (id) AS (
+  SELECT id, id FROM dry
+  UNION SELECT l.b, min(e.root) FROM event e JOIN links l ON l.a = e.id
+        JOIN recurring.event o ON o.id = l.b WHERE e.root < o.root GROUP BY l.b)
+SELECT min(month) AS first_month, arg_min(station, id) AS first_station, max(month) AS last_month,
+       count(DISTINCT station) AS stations, count(*) AS station_months, avg(shortfall) AS shortfall_mm
+FROM event JOIN dry USING (id) GROUP BY root"""
+
+_WATER = """water AS (SELECT period_start, avg(water_use_inches) AS water_use_inches FROM demand
+          WHERE water_use_inches IS NOT NULL GROUP BY period_start)"""
+
+
+def _half_month_days(col: str) -> str:
+    return f"CASE WHEN day({col}) <= 15 THEN 15 ELSE day(last_day({col})) - 15 END"
+
+
+# The state after each day: deficit before watering, what was given, and the running counts.
+IRRIGATION_SCHEDULE = f"""{_FILLED},
+{_DEMAND},
+{_WATER},
+daily AS (SELECT f.station, f.obs_date, CAST(year(f.obs_date) AS INTEGER) AS year, f.precipitation IS NULL AS unknown,
+                 coalesce(w.water_use_inches, 0) / ({_half_month_days('f.obs_date')})
+                 - coalesce(f.precipitation, 0) / 25.4 AS need
+          FROM filled f LEFT JOIN water w ON w.period_start = {_key('f.obs_date')}
+          WHERE f.station IN (SELECT station FROM days WHERE country_code IN {_COUNTRIES})),
+series AS (SELECT station, list({{'day': obs_date, 'need': need, 'given': [0.0::DOUBLE][1:0],
+                                  'on': [obs_date][1:0]}} ORDER BY obs_date) AS s FROM daily GROUP BY station),
+watered AS (SELECT station, list_reduce(s, lambda x, y: {{
+              'day': y.day,
+              'need': CASE WHEN greatest(x.need + y.need, 0) >= 2 - 1e-9 THEN 0 ELSE greatest(x.need + y.need, 0) END,
+              'given': CASE WHEN greatest(x.need + y.need, 0) >= 2 - 1e-9
+                            THEN list_append(x.given, greatest(x.need + y.need, 0)) ELSE x.given END,
+              'on': CASE WHEN greatest(x.need + y.need, 0) >= 2 - 1e-9 THEN list_append(x.on, y.day) ELSE x.on END}},
+              {{'day': DATE '0001-01-01', 'need': 0.0::DOUBLE, 'given': [0.0::DOUBLE][1:0],
+                'on': [DATE '0001-01-01'][1:0]}}) AS r FROM series),
+given AS (SELECT station, unnest(r.on) AS irrigation_date, unnest(r.given) AS irrigation_inches FROM watered),
+spans AS (SELECT *, lag(irrigation_date) OVER (PARTITION BY station ORDER BY irrigation_date) AS previous FROM given)
+SELECT station, irrigation_date, irrigation_inches,
+       sum(irrigation_inches) OVER (PARTITION BY station, year(irrigation_date) ORDER BY irrigation_date) AS year_total_inches,
+       (SELECT count(*) FROM daily d WHERE d.station = s.station AND d.unknown AND d.obs_date <= s.irrigation_date
+          AND d.obs_date > coalesce(s.previous, DATE '0001-01-01')) AS unknown_days
+FROM spans s"""
+
+IRRIGATION_MAP = f"""{_LOCATED},
+{_DEMAND},
+{_WATER},
+rain AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, {_key('obs_date')} AS period_start,
+                any_value({_half_month_days('obs_date')}) AS calendar_days, count(*) AS measured,
+                sum(precipitation) / 25.4 AS inches
+         FROM days WHERE precipitation IS NOT NULL AND country_code IN {_COUNTRIES} GROUP BY ALL),
+cells AS (SELECT y / 2 - 89.75 AS lat, x / 2 - 179.75 AS lon FROM range(360) r(y), range(720) c(x)),
+near AS MATERIALIZED (SELECT a.station, b.lat, b.lon, {_KM} AS km FROM places a JOIN cells b
+         ON abs(a.lat - b.lat) < 2 WHERE km <= 200)
+SELECT year, period_start, lat AS latitude, lon AS longitude, count(*) AS stations,
+       sum(inches / greatest(km, 1) ** 2) / sum(measured / greatest(km, 1) ** 2) * any_value(calendar_days) AS rain_inches,
+       CASE WHEN any_value(water_use_inches) - rain_inches < 1e-9 THEN 0
+            ELSE any_value(water_use_inches) - rain_inches END AS irrigation_inches
+FROM rain JOIN water USING (period_start) JOIN near USING (station) GROUP BY year, period_start, lat, lon"""
 
 EXPORT_CHOSEN_COUNTRIES = f"""WITH {_OBS},
 {_DEMAND},
