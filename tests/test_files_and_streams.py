@@ -270,3 +270,25 @@ def test_usage_example_from_files(spark, tmp_path):
     # Requirements 4 and 7; month-to-date means 4 and 5.5; their mean 4.75.
     assert [tuple(r) for r in report.monthly_report(req).collect()] == [
         (2000, 7, "ALPHA, FR", "FR", 4.75)]
+
+
+def test_archive_files_load_once_and_by_batch(spark, tmp_path, monkeypatch):
+    """Made-up archive: names of three batches, one of which fails at first."""
+    root, target = tmp_path / "archive", str(tmp_path / "table")
+    (root / "snapshot=1").mkdir(parents=True)
+    for name, body in {"FR01.csv": STANDARD, "HU 1.csv": MOVED, "9x.csv": MISSING}.items():
+        (root / "snapshot=1" / name).write_text(body)
+    written, opened = archive.write_partitioned, []
+
+    def fail_once(rows, path, *args, **options):
+        opened.append(sorted({r.source_file for r in rows.select("source_file").distinct().collect()}))
+        if len(opened) == 1:
+            raise OSError("made-up failure")
+        written(rows, path, *args, **options)
+
+    monkeypatch.setattr(archive, "write_partitioned", fail_once)
+    assert archive.ingest_station_archive(spark, str(root), target).count() == 2
+    assert opened == [["snapshot=1/FR01.csv"], ["snapshot=1/HU 1.csv"], ["snapshot=1/9x.csv"]]
+    (root / "snapshot=1" / "FR02.csv").write_text(STANDARD)
+    assert archive.ingest_station_archive(spark, str(root), target).count() == 6
+    assert opened[3:] == [["snapshot=1/FR01.csv", "snapshot=1/FR02.csv"]]
