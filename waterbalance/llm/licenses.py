@@ -5,7 +5,8 @@ n-grams, the one with the smallest hash is kept.  An inverted index from
 fingerprint to template places names the templates worth comparing and where
 they would lie in the text.  Each candidate is then aligned word by word with
 the text in a narrow band around that place, which tolerates changed, missing
-and added words.
+and added words.  Words that tell one license or version from another are not
+tolerated: the passage must have the template's, and no others.
 """
 
 from __future__ import annotations
@@ -22,8 +23,36 @@ WINNOW = 3     # consecutive n-grams of which one is kept: 5 equal words in a ro
 BAND = 6       # words that an alignment may drift from the expected place
 COVERAGE = 0.8  # share of a template's words that a match must have
 
-# Common notices, as their licenses or usual practice word them.
-NOTICES = {
+# Words by which licenses of one family differ, and digits, by which versions do.
+TELLING = ("affero", "lesser", "noncommercial", "noderivatives", "noderivs", "sharealike", "nc", "nd", "sa")
+DIGITS = tuple("0123456789")
+
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version."""
+GNU_NOTICE = "This work is licensed under the GNU {name}, version {version}."
+GNU_LICENSES = {
+    "GPL-2.0": ("program", "General Public License", "2"),
+    "GPL-3.0": ("program", "General Public License", "3"),
+    "LGPL-2.0": ("library", "Library General Public License", "2"),
+    "LGPL-2.1": ("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("program", "Lesser General Public License", "3"),
+    "AGPL-3.0": ("program", "Affero General Public License", "3"),
+}
+
+CREATIVE_COMMONS = ("This work is licensed under a Creative Commons {name} {version} {scope} License.",
+                    "Licensed under CC {code} {version}.")
+CREATIVE_COMMONS_LICENSES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Common notices, as their licenses or usual practice word them; some have several forms.
+NOTICES: dict[str, str | tuple[str, ...]] = {
     "MIT": "Released under the MIT License.",
     "MIT-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -35,17 +64,22 @@ NOTICES = {
     "Apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0""",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-header": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "EPL-1.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        v1.0 which accompanies this distribution""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        2.0 which is available at""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights",
+    **{name: GNU_NOTICE.format(name=title, version=version) for name, (_, title, version) in GNU_LICENSES.items()},
+    **{f"{name}-header": GNU_HEADER.format(work=work, name=title, version=version)
+       for name, (work, title, version) in GNU_LICENSES.items()},
+    **{f"CC-{code}-{version}": tuple(form.format(name=name, code=code, version=version, scope=scope) for form in CREATIVE_COMMONS)
+       for code, name in CREATIVE_COMMONS_LICENSES.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))},
 }
 
 _MATCH = "array<struct<license:string,coverage:double,start:bigint,end:bigint>>"
@@ -67,10 +101,11 @@ def fingerprints(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class NoticeIndex:
     """Fingerprints of the templates, sorted, with their places."""
 
-    def __init__(self, notices: dict[str, str]):
-        self.names, self.codes = [], []
+    def __init__(self, notices: dict[str, str | tuple[str, ...]]):
+        forms = [(name, form) for name, text in notices.items() for form in ([text] if isinstance(text, str) else text)]
+        self.names, self.codes = [name for name, _ in forms], []
         codes, template, place = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for part in W.words_of(pa.array(list(notices.values()), pa.string()), W.ALPHANUMERIC):
+        for part in W.words_of(pa.array([form for _, form in forms], pa.string()), W.ALPHANUMERIC):
             for t in range(part.texts):
                 own = part.codes[part.first[t]:part.first[t + 1]]
                 at, found = fingerprints(own)
@@ -78,12 +113,20 @@ class NoticeIndex:
                 place.append(at)
                 template.append(np.full(len(at), len(self.codes)))
                 self.codes.append(own)
-        self.names = list(notices)
+        words, digits = (np.concatenate([part.codes for part in W.words_of(pa.array(some), W.ALPHANUMERIC)])
+                         for some in (TELLING, DIGITS))
+        # A template without a version doesn't mind digits, such as those of a numbered list.
+        self.telling = [np.concatenate([words, digits]) if np.isin(own, digits).any() else words for own in self.codes]
         found = np.concatenate(codes)
         order = np.argsort(found, kind="stable")
         self.found, self.template, self.place = (
             x[order] for x in (found, np.concatenate(template), np.concatenate(place)))
 
+    def same_license(self, number: int, passage: np.ndarray) -> bool:
+        """Whether a passage has just the telling words of a template."""
+        own, telling = self.codes[number], self.telling[number]
+        return np.array_equal(own[np.isin(own, telling)], passage[np.isin(passage, telling)])
+
     def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Template and expected start of each shared fingerprint."""
         at, found = fingerprints(codes)
@@ -120,12 +163,18 @@ def find_notices(index: NoticeIndex, codes: np.ndarray, coverage: float) -> list
     template, start = index.candidates(codes)
     found = set()
     for number in np.unique(template).tolist():
-        places = np.unique(start[template == number])
-        # Shared fingerprints within a band belong to one alignment.
-        for group in np.split(places, np.flatnonzero(np.diff(places) > BAND) + 1):
-            equal, first, end = align(index.codes[number], codes, int(np.median(group)))
-            if equal >= coverage * len(index.codes[number]):
+        # Words before ``used`` are matched; places before ``tried`` were within the band of a failed alignment.
+        used, tried = 0, -len(index.codes[number])
+        for place in np.unique(start[template == number]).tolist():
+            if place < tried:
+                continue
+            equal, first, end = align(index.codes[number], codes[used:], place - used)
+            first, end = first + used, end + used
+            if equal >= coverage * len(index.codes[number]) and index.same_license(number, codes[first:end]):
                 found.add((-equal, number, first, end))
+                used = end
+            else:
+                tried = place + BAND // 2 + 1
     kept: list[tuple[int, int, int, float]] = []
     for equal, number, first, end in sorted(found):
         if all(end <= a or b <= first for a, b, _, _ in kept):
@@ -133,7 +182,7 @@ def find_notices(index: NoticeIndex, codes: np.ndarray, coverage: float) -> list
     return sorted(kept)
 
 
-def license_notices(text: Column | str, spark, notices: dict[str, str] | None = None,
+def license_notices(text: Column | str, spark, notices: dict[str, str | tuple[str, ...]] | None = None,
                     coverage: float = COVERAGE) -> Column:
     """Array column of each text's license notices, in order: name, share of
     the template's words found, and the range of code points they span.

@@ -37,8 +37,14 @@ CLASSES = (
     (re.compile(r"[0-9a-fA-F]+"), 20, 3.0),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.0),
 )
-# Random-looking strings that are not secret: UUIDs, alphabets written out.
+# Strings that are not secret: UUIDs, alphabets written out, and readable names
+# as links and files have them, three or more words or numbers in a row.  A word
+# has a vowel and at most four consonants together, in one case but for its first
+# letter; a number has up to eight digits.
+_WORD = r"(?=[A-Za-z]?[a-z]*[aeiouy]|[A-Z]*[AEIOUY])(?![A-Za-z]*(?i:[b-df-hj-np-tv-xz]){5})(?:[A-Za-z][a-z]*|[A-Z]+)"
+_PIECE = rf"(?:{_WORD}|[a-z]|[0-9]{{1,8}})(?![A-Za-z0-9])"
 ALLOWED = (
+    re.compile(rf"(?<![A-Za-z0-9])(?:{_PIECE}[-_/=+]+){{2,}}{_PIECE}"),
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"(?i)0123456789|abcdefghijklm|nopqrstuvwxyz|example|placeholder"),
 )
