@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waterbalance.plans import archive, jobs
 from waterbalance.schemas import INGEST_RUNS, LINE_OBSERVATIONS, REQUIREMENT
 from waterbalance.sources import read_demand_csv, read_station_csv
+from waterbalance.sources.station_csv import station_rows, whole_files
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
 from waterbalance.streaming.live_report import read_live_report, report_arrivals
 from waterbalance.operators.demand import from_demand_csv, prepare_demand
@@ -57,6 +58,15 @@ def test_wide_files_quotes_and_blanks_in_paths(spark, tmp_path):
         ("FR01", 'ALPHA, FR', "  2.5"), ("FR01", 'ALPHA, FR', "0"), ("FR01", 'X "Y", FR', "5"), ("HU01", long, "50.8")]
 
 
+def test_short_lines_and_stray_quotes(spark, tmp_path):
+    # Made-up lines: one ends early, one has a quote inside a plain field.
+    (tmp_path / "S.csv").write_text('STATION,DATE,NAME,PRCP\n"FR01","2000-07-01"\n\n"FR"02,2000-07-02,"A, ""B""",5\n')
+    files = whole_files(spark.read, str(tmp_path))
+    rows = station_rows(files).select("place", "station", "date", "name", "prcp").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        (1, "FR01", "2000-07-01", None, None), (3, '"FR"02', "2000-07-02", 'A, "B"', "5")]
+
+
 def test_exported_names_keep_blanks_and_quotes(spark, tmp_path):
     rows = [(2000, 7, ' ALPHA, FR ', "FR", 1.5), (2000, 8, 'B "X", FR', "FR", 2.0)]
     table = spark.createDataFrame(rows, "year int, month int, name string, country_code string, "
