@@ -225,3 +225,11 @@ def test_quarantine_job_routes_lines(spark, tmp_path):
     reasons = sorted((r.line_no, tuple(r.reasons)) for r in bad)
     assert reasons == [(14, ("bad_prcp",)), (15, ("bad_date",)), (19, ("no_country",))]
     assert jobs.read_observations(spark, obs_path).count() == lines.count() - 3
+
+
+def test_checks_by_line_hold_a_bounded_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 2)
+    lines = lines_df(spark, [{"source_file": "a.csv", "line_no": i // 2} for i in range(40)])
+    found = quality.duplicate_lines(lines)
+    assert found.rdd.getNumPartitions() == 20 + spark.sparkContext.defaultParallelism
+    assert sorted((r.line_no, r.copies) for r in found.collect()) == [(i, 2) for i in range(20)]

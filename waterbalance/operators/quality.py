@@ -1,8 +1,8 @@
 """Checks on raw lines, file listings and written partitions.
 
-Every check is an aggregation with map-side partial aggregation: a file,
-station or country holding a large share of the rows is reduced inside each
-task before anything is shuffled.
+Checks by file, station or country aggregate before they shuffle, so one that
+holds a large share of the rows is reduced inside each task.  Checks by line deal
+the lines out first, since next to none collapse.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from waterbalance.config import KNOWN_OPTIONAL_HEADER_NAMES, NEEDED_HEADER_NAMES
 from waterbalance.functions import (
     country_from_name, is_bad_date, is_bad_decimal, parse_decimal, parse_iso_date,
 )
-from waterbalance.operators.ingest import LINE_ID
+from waterbalance.operators.ingest import LINE_ID, dealt_by_line
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Source lines delivered more than once, with their number of copies."""
-    return (lines.groupBy(*LINE_ID).agg(F.count(F.lit(1)).alias("copies"))
+    return (dealt_by_line(lines.select(*LINE_ID)).groupBy(*LINE_ID).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
