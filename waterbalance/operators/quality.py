@@ -120,10 +120,9 @@ def file_header_audit(archive: DataFrame) -> DataFrame:
 
 def ingest_file_status(archive: DataFrame, lines: DataFrame) -> DataFrame:
     """Reconcile the file listing with the lines read from each file."""
-    per_line = lines.groupBy(*LINE_ID).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.max(is_bad_date("date")).alias("_bad_date"),
-        F.max(is_bad_decimal("prcp")).alias("_bad_prcp"))
+    checked = lines.select(*LINE_ID, is_bad_date("date").alias("_bad_date"), is_bad_decimal("prcp").alias("_bad_prcp"))
+    per_line = dealt_by_line(checked).groupBy(*LINE_ID).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("_bad_date").alias("_bad_date"), F.max("_bad_prcp").alias("_bad_prcp"))
     per_file = per_line.groupBy("source_file").agg(
         F.sum("_copies").alias("lines"),
         F.count(F.lit(1)).alias("distinct_lines"),
