@@ -88,3 +88,16 @@ def test_estimate_follows_similarity(spark):
     row = spark.createDataFrame([(low[0].tolist(), low[1].tolist())], "a array<long>, b array<long>").select(estimate).first()
     assert row[0] == pytest.approx(0.8, abs=0.15)
     assert packed_signatures.lowest_estimate(0.8) < 0.65
+
+
+def test_every_link_of_a_crowded_group_counts(spark, monkeypatch):
+    """Texts that share a passage, each with one copy just similar enough: none
+    is lost however small the parts are in which the group is compared."""
+    monkeypatch.setattr(packed_signatures, "PAIRS", 100)
+    draw = random.Random(8)
+    common = prose(draw, 88)
+    rows = []
+    for i in range(300):
+        own = prose(draw, 12)
+        rows += [(2 * i, " ".join(common + own)), (2 * i + 1, " ".join(common + prose(draw, 10) + own[10:]))]
+    assert found(spark, rows) == expected(rows)

@@ -7,11 +7,10 @@ are equal, or by chance; counting the equal slots and taking out the chance
 gives an estimate of the similarity that costs a few bit operations.
 
 Bands of whole MinHash values name the buckets in which texts meet.  Only
-components are wanted, so the texts of a bucket aren't compared pair by pair:
+components are wanted, so the texts of a bucket aren't all compared pair by pair:
 each first meets the text that leads its buckets, and only texts that this
-leaves outside are then compared with the rest.  Buckets that hold too many of
-those, such as texts around a common passage, are cut by further bands.  Every
-link is confirmed on the whole shingle sets.
+leaves outside are then compared with all others of the same leader, in blocks
+that bound what a task holds.  Every link is confirmed on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from waterbalance.llm import words as W
 from waterbalance.llm.components import connected_components
-from waterbalance.llm.near_duplicates import shingles
+from waterbalance.llm.near_duplicates import FEATURES, shingles
 from waterbalance.session import stage
 
 SHINGLE = 2         # words
@@ -36,8 +35,8 @@ HASHES = 128        # MinHash values of a text
 BITS = 2            # kept of each
 ROWS = 5            # values in a band; a pair at the threshold shares none of the 25 bands once in 20,000
 TOLERANCE = 1e-6    # chance that a pair at the threshold is estimated too low to be verified
-PAIRS = 1_000_000   # compared in one bucket before it is cut by further bands
-CUTS = 3            # times a bucket may be cut; each costs a little recall, so what is left is compared whole
+PAIRS = 4_000_000   # of texts that one task compares at a time; larger groups are dealt over several
+CODES = 4_000_000   # shingles on either side of such a block
 
 BLANK_SEPARATED_LOWER = W.byte_table(bytes([0x20, *range(0x09, 0x0E)]), lower_ascii=True)
 SLOTS = 64 // BITS
@@ -166,40 +165,120 @@ def _with_signatures(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs
 
 
+def _sets_of(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The whole shingle sets of ``nodes``, among them some others."""
+    wanted = texts.join(nodes.select("node").distinct(), "node", "left_semi")
+    # A text is read again by one of its ids; other texts of that id do no harm.
+    return stage(docs.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
+                 .select(_numbered_sets()("text").alias("s")).select("s.*").dropDuplicates(["node"]), "sets")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes ``a``, ``b`` whose whole sets are similar enough."""
     pairs = stage(pairs.select("a", "b"), "pairs")
-    wanted = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
-    # A text is read again by one of its ids; other texts of that id do no harm.
-    sets = stage(docs.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
-                 .select(_numbered_sets()("text").alias("s")).select("s.*").dropDuplicates(["node"]), "sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts, docs)
     # The end that many pairs share comes first, while rows are still small.
     for end in ("b", "a"):
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("codes").alias(f"codes_{end}")), end)
     return stage(pairs.where(_similar(percent)("codes_a", "codes_b")).select("a", "b"), "links")
 
 
-def _cut_to_size(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members of buckets (``bucket, node, outside``), those of large buckets
-    spread over smaller ones that share further bands."""
-    done = []
-    for cut in range(CUTS + 1):
-        size = members.groupBy("bucket").agg((F.count("*") * F.sum(F.col("outside").cast("long"))).alias("pairs"))
-        large = size.where(F.col("pairs") > PAIRS).select("bucket")
-        if cut == CUTS or large.isEmpty():
-            break
-        large = stage(large, "large_buckets")
-        done.append(members.join(large, "bucket", "left_anti"))
-        code = F.explode("bands")
-        # Bands are added without order, so that all ways to the same bands are one bucket.
-        members = stage(
-            members.join(large, "bucket", "left_semi").join(texts.select("node", code.alias("code")), "node")
-            .where(~F.array_contains("used", F.col("code")))
-            .withColumn("used", F.array_sort(F.array_append("used", F.col("code"))))
-            .withColumn("bucket", F.xxhash64("used")).groupBy("bucket", "node").agg(
-                F.max("outside").alias("outside"), F.any_value("component").alias("component"),
-                F.any_value("used").alias("used")), "members")
-    return reduce(DataFrame.unionByName, done, members)
+def slot_estimates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``estimated_similarity`` of every left with every right signature (rows of words)."""
+    equal = np.full((len(left), len(right)), HASHES, np.int16)
+    for a, b in zip(left.view(np.uint64).T, right.view(np.uint64).T):
+        differing = a[:, None] ^ b
+        differing |= differing >> np.uint64(1)
+        equal -= np.bitwise_count(differing & np.uint64(_EVEN_BITS))
+    chance = np.float32(2.0 ** -BITS)
+    return (equal / np.float32(HASHES) - chance) / (1 - chance)
+
+
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many codes every left set shares with every right set."""
+    codes = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+    sides = []
+    for sets in (left, right):
+        own, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        met = np.isin(own, codes)
+        place, owner = np.searchsorted(codes, own[met]), owner[met]
+        order = np.argsort(place, kind="stable")
+        sides.append((len(sets), owner[order], place[order]))
+    for start in range(0, len(codes), FEATURES):
+        has = []
+        for n, owner, place in sides:
+            a, b = np.searchsorted(place, [start, start + FEATURES])
+            has.append(np.zeros((n, min(FEATURES, len(codes) - start)), np.float32))
+            has[-1][owner[a:b], place[a:b] - start] = 1
+        out += has[0] @ has[1].T
+    return out
+
+
+def _joined_components(percent: int, enough: float):
+    """Arrow function over one block: the components that links between its
+    rows and its columns join, each with the smallest one it reaches there."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def join(block: pa.Table) -> pa.Table:
+        is_row = block["is_row"].to_numpy()
+        label = block["component"].to_numpy()
+        low = block["low"].combine_chunks().flatten().to_numpy().reshape(len(label), -1)
+        rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+        near = (slot_estimates(low[rows], low[columns]) >= enough) & (label[rows][:, None] != label[columns])
+        kept_rows, kept_columns = near.any(1), near.any(0)
+        rows, columns = rows[kept_rows], columns[kept_columns]
+        if not len(rows):
+            return schema.empty_table()
+        left, right = ([np.frombuffer(block["codes"][int(i)].as_buffer(), np.uint64) for i in side] for side in (rows, columns))
+        common = common_shingles(left, right).astype(np.int64)
+        sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+        linked = near[np.ix_(kept_rows, kept_columns)] & (100 * common >= percent * (sizes - common))
+        a, b, before = label[rows], label[columns], None
+        none = np.iinfo(np.int64).max
+        while before is None or (a != before).any():
+            before = a
+            b = np.minimum(b, np.where(linked, a[:, None], none).min(0))
+            a = np.minimum(a, np.where(linked, b, none).min(1))
+        own, reached = np.concatenate([label[rows], label[columns]]), np.concatenate([a, b])
+        moved = own != reached
+        return pa.table([own[moved], reached[moved]], schema=schema)
+
+    return join
+
+
+def _links_between(members: DataFrame, texts: DataFrame, docs: DataFrame, percent: int, enough: float) -> DataFrame:
+    """Pairs of components that links join, between the texts of a group that
+    are ``outside`` and all of the group (``leader, node, component, outside``).
+
+    A group is a table with a row for each text outside and a column for each
+    text.  It is cut into blocks of at most about ``PAIRS`` pairs, so that tasks
+    share a large group and every pair is compared.
+    """
+    members = members.join(texts.select("node", "n", "low"), "node")
+    side = max(1, int(PAIRS ** 0.5))
+
+    def parts(size: Column) -> Column:
+        return F.greatest(F.ceil(F.count(size) / side), F.ceil(F.sum(size) / CODES)).cast("int")
+
+    cut = members.groupBy("leader").agg(parts(F.when(F.col("outside"), F.col("n"))).alias("rows"),
+                                        parts(F.col("n")).alias("columns")).where("rows > 0")
+    members = stage(members.join(cut, "leader"), "open_members")
+
+    def cell(row: Column, column: Column, is_row: bool) -> Column:
+        return F.struct(row.cast("int").alias("row"), column.cast("int").alias("column"), F.lit(is_row).alias("is_row"))
+
+    def all_of(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("rows", "columns"))
+    as_row = F.when(F.col("outside"), F.transform(all_of("columns"), lambda i: cell(row, i, True)))
+    as_column = F.transform(all_of("rows"), lambda i: cell(i, column, False))
+    cells = F.explode(F.concat(F.coalesce(as_row, F.array().cast("array<struct<row:int, column:int, is_row:boolean>>")), as_column))
+    blocks = members.join(_sets_of(members, texts, docs), "node").select("leader", "component", "low", "codes", cells.alias("cell"))
+    blocks = blocks.select("leader", "cell.*", "component", "low", "codes")
+    return stage(blocks.groupBy("leader", "row", "column").applyInArrow(
+        _joined_components(percent, enough), "a long, b long"), "links")
 
 
 def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -219,7 +298,8 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stage(docs.select("id", _signatures()("text").alias("s")).select("id", "s.*"), "signatures")
     texts = stage(signed.where("id is not null and n > 0").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.any_value("bands").alias("bands"), F.any_value("low").alias("low")), "texts")
+        F.min("id").alias("first_id"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands"),
+        F.any_value("low").alias("low")), "texts")
     banded = texts.select("node", F.explode("bands").alias("code"))
     buckets = banded.groupBy("code").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(banded.join(buckets, "code"), "buckets")
@@ -236,23 +316,15 @@ def duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _verified(_with_signatures(first, texts).where(estimate >= enough), texts, docs, percent)
     known = stage(connected_components(links), "components")
 
-    # Texts outside the component of their bucket's leader, with all others of the bucket.
-    placed = shared.select("code", "node", F.col("leader.node").alias("leader"))
+    # Texts outside the component of a leader of theirs, with all others that it leads.
+    # Texts that share a bucket share its leader.
+    placed = shared.select("node", F.col("leader.node").alias("leader")).distinct()
     for node, label in (("node", "component"), ("leader", "leading")):
         placed = placed.join(known.select(F.col("id").alias(node), F.col("component").alias(label)), node, "left")
         placed = placed.withColumn(label, F.coalesce(label, node))
-    placed = stage(placed.select("code", "node", "component", (F.col("component") != F.col("leading")).alias("outside")),
-                   "members")
-    mixed = placed.where("outside").select("code").distinct()
-    members = placed.join(mixed, "code", "left_semi").select(
-        F.col("code").alias("bucket"), "node", "component", "outside", F.array("code").alias("used"))
-    members = _cut_to_size(members, texts).drop("used").join(texts.select("node", "low"), "node")
-    a, b = members.where("outside").alias("a"), members.alias("b")
-    differ = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & (
-        ~F.col("b.outside") | (F.col("a.node") < F.col("b.node")))
-    rest = a.join(b, differ & (estimated_similarity(F.col("a.low"), F.col("b.low")) >= enough)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    more = _verified(rest, texts, docs, percent)
+    members = stage(placed.select("leader", "node", "component", (F.col("component") != F.col("leading")).alias("outside")),
+                    "members")
+    more = _links_between(members, texts, docs, percent, enough)
     if not more.isEmpty():
         known = stage(connected_components(
             known.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "components")
