@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waterbalance import session
-from waterbalance.operators import ingest, quality, report, requirement
+from waterbalance.operators import ingest, merge, quality, report, requirement, spells
 from waterbalance.operators.demand import prepare_demand
 from waterbalance.plans import catalog, jobs
 from waterbalance.schemas import OBSERVATIONS
@@ -233,3 +233,13 @@ def test_checks_by_line_hold_a_bounded_number_of_lines(spark, monkeypatch):
     found = quality.duplicate_lines(lines)
     assert found.rdd.getNumPartitions() == 20 + spark.sparkContext.defaultParallelism
     assert sorted((r.line_no, r.copies) for r in found.collect()) == [(i, 2) for i in range(20)]
+
+
+def test_spells_follow_stations_in_bounded_tasks(spark, monkeypatch):
+    """Lines are dealt out by station once, to more tasks the more there are."""
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 2)
+    days = [{"source_file": f"daily-summaries/snapshot=2019-05-06/S{s}.csv", "line_no": d + 1, "station": f"S{s}",
+             "date": f"2000-07-{d:02d}", "name": "X, FR", "prcp": "1" if d == 4 else "0"} for s in range(4) for d in range(1, 11)]
+    found = spells.longest_dry_spells(merge.merge_snapshot_revisions(lines_df(spark, days)))
+    assert {(r.station, r.first_day, r.days) for r in found.collect()} == {(f"S{s}", dt.date(2000, 7, 5), 6) for s in range(4)}
+    assert found.rdd.getNumPartitions() == len(days) // 2 + spark.sparkContext.defaultParallelism
