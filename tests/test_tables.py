@@ -243,3 +243,11 @@ def test_spells_follow_stations_in_bounded_tasks(spark, monkeypatch):
     found = spells.longest_dry_spells(merge.merge_snapshot_revisions(lines_df(spark, days)))
     assert {(r.station, r.first_day, r.days) for r in found.collect()} == {(f"S{s}", dt.date(2000, 7, 5), 6) for s in range(4)}
     assert found.rdd.getNumPartitions() == len(days) // 2 + spark.sparkContext.defaultParallelism
+
+
+def test_distinct_lines_come_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 2)
+    lines = lines_df(spark, [{"source_file": "a.csv", "line_no": i // 2, "name": f"N{i // 2}, FR"} for i in range(40)])
+    found = ingest.line_observations(lines)
+    assert found.rdd.getNumPartitions() == 20 + spark.sparkContext.defaultParallelism
+    assert sorted((r.line_no, r.name) for r in found.collect()) == [(i, f"N{i}, FR") for i in range(20)]
