@@ -251,3 +251,10 @@ def test_distinct_lines_come_in_bounded_tasks(spark, monkeypatch):
     found = ingest.line_observations(lines)
     assert found.rdd.getNumPartitions() == 20 + spark.sparkContext.defaultParallelism
     assert sorted((r.line_no, r.name) for r in found.collect()) == [(i, f"N{i}, FR") for i in range(20)]
+
+
+def test_batches_are_copied_to_few_files(spark):
+    lines = lines_df(spark, [{"source_file": f"{'AB'[i % 2]}.csv", "line_no": i, "station": str(i)} for i in range(40)])
+    batches = jobs._split_batches(lines.repartition(8), F.substring("source_file", 1, 1))
+    assert len(batches.inputFiles()) == 2
+    assert sorted((r.batch, int(r.station)) for r in batches.collect()) == sorted(("AB"[i % 2], i) for i in range(40))
