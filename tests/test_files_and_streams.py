@@ -5,12 +5,13 @@ The files and lines here are made up for the tests.
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from waterbalance.plans import archive, jobs
 from waterbalance.schemas import INGEST_RUNS, LINE_OBSERVATIONS, REQUIREMENT
-from waterbalance.sources import read_demand_csv, read_station_csv
+from waterbalance.sources import read_demand_csv, read_station_csv, station_csv
 from waterbalance.sources.station_csv import station_rows, whole_files
 from waterbalance.streaming.ingest import ingest_arrivals, read_stream_output, requirement_arrivals
 from waterbalance.streaming.live_report import read_live_report, report_arrivals
@@ -302,3 +303,13 @@ def test_archive_files_load_once_and_by_batch(spark, tmp_path, monkeypatch):
     (root / "snapshot=1" / "FR02.csv").write_text(STANDARD)
     assert archive.ingest_station_archive(spark, str(root), target).count() == 6
     assert opened[3:] == [["snapshot=1/FR01.csv", "snapshot=1/FR02.csv"]]
+
+
+def test_regular_station_file_is_cut_at_once_with_the_fields_of_any_other():
+    header, lines = '"STATION","NAME","PRCP"', '"A","HILL ""X"", FR",\n"B","","1.5"\n,plain,"2"'
+    text = pa.array([f"{header}\n{lines}"])
+    columns = station_csv._plain_columns(text[0], header, 3, [3, 0, 2])
+    assert [c.to_pylist() for c in columns] == [[None, "1.5", "2"], [None] * 3, ['HILL "X", FR', None, "plain"]]
+    assert columns == station_csv._any_columns(text, header, [3, 0, 2])[1]
+    for irregular in (f"{lines}\n{header}", f"{lines}\n\n", f'{lines}\n"C"', f"\n{lines}"):
+        assert station_csv._plain_columns(pa.scalar(f"{header}\n{irregular}"), header, 3, [1]) is None
