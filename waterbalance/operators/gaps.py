@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,25 +55,27 @@ def search_cells(reach_km: float) -> tuple[Column, Column]:
 
 def _fill(reach_km: float):
     def fill(table: pa.Table) -> pa.Table:
-        rows = table.drop_columns(["rain", "days"]).to_pylist()
-        first_day = np.datetime64(f"{rows[0]['year']:04d}-01-01")
-        rain = np.full((len(rows), 366), np.nan)
-        for i, (days, values) in enumerate(zip(table["days"], table["rain"])):
-            rain[i, days.values.to_numpy()] = values.values.to_numpy()
-        names = np.array([r["station"] for r in rows], object)
-        latitude, longitude = (np.array([r[c] for r in rows], float) for c in ("latitude", "longitude"))
+        first_day = np.datetime64(f"{table['year'][0].as_py():04d}-01-01")
+        days, values = table["days"].combine_chunks(), table["rain"].combine_chunks()
+        rain = np.full((len(table), 366), np.nan)
+        rain[np.repeat(np.arange(len(table)), pc.list_value_length(days)), days.flatten()] = values.flatten()
+        names = np.array(table["station"].to_pylist(), object)
+        latitude, longitude, first, last, asks = (
+            table[c].to_numpy() for c in ("latitude", "longitude", "first", "last", "asks"))
         gives = np.flatnonzero(~np.isnan(rain).all(1) & ~np.isnan(latitude))
         gives = gives[np.argsort(names[gives], kind="stable")]
+        measured = ~np.isnan(rain[gives]).all(0)   # days that some station here can give
         out = []
-        for i in [i for i, r in enumerate(rows) if r["asks"]]:
-            start, end = rows[i]["first"], rows[i]["last"] + 1
+        for i in np.flatnonzero(asks):
+            start, end = first[i], last[i] + 1
             own, origin, away = rain[i].copy(), np.full(366, -1), np.full(366, np.nan)
-            missing = np.isnan(own)
+            missing = np.isnan(own) & measured
             missing[:start], missing[end:] = False, False
             if missing.any() and not np.isnan(latitude[i]):
                 km = distances(latitude[i], longitude[i], latitude[gives], longitude[gives])
-                for j in np.argsort(km, kind="stable"):
-                    if km[j] > reach_km or not missing.any():
+                near = np.flatnonzero(km <= reach_km)
+                for j in near[np.argsort(km[near], kind="stable")]:
+                    if not missing.any():
                         break
                     if gives[j] == i:
                         continue
